@@ -8,32 +8,22 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 
 
-def civil_year_month(epoch_seconds: Column | str) -> tuple[Column, Column]:
-    """UTC (year, month) of epoch seconds as integer columns.
+def utc_date(epoch_seconds: Column | str) -> Column:
+    """UTC calendar date of epoch seconds.
 
-    Uses integer day arithmetic on the proleptic Gregorian calendar, so it holds
-    for any BIGINT, including millisecond values misread as seconds and times
-    after 2038, and does not depend on the session time zone.
+    Whole days since 1970-01-01 go through ``date_from_unix_date``, which
+    reads no time zone. DATE spans millions of years, so millisecond values
+    misread as seconds and times after 2038 still get a date; only values
+    beyond the 32-bit day range become NULL.
     """
     s = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    # Floor division by whole days; exact because s - pmod(s, d) is a multiple of d.
-    days = ((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("bigint")
-    z = days + F.lit(719468)
-    era = F.floor(z / F.lit(146097))
-    doe = z - era * F.lit(146097)
-    yoe = F.floor(
-        (doe - F.floor(doe / 1460) + F.floor(doe / 36524) - F.floor(doe / 146096)) / 365
-    )
-    doy = doe - (F.lit(365) * yoe + F.floor(yoe / 4) - F.floor(yoe / 100))
-    mp = F.floor((F.lit(5) * doy + F.lit(2)) / 153)
-    month = F.when(mp < 10, mp + 3).otherwise(mp - 9)
-    year = yoe + era * F.lit(400) + F.when(month <= 2, 1).otherwise(0)
-    return year.cast("bigint"), month.cast("int")
+    return F.date_from_unix_date(F.floor(s / F.lit(SECONDS_PER_DAY)).try_cast("int"))
 
 
 def year_month(epoch_seconds: Column | str) -> Column:
-    """UTC calendar month of epoch seconds as 'yyyyMM'; NULL for NULL."""
-    s = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    year, month = civil_year_month(s)
-    # Years past 9999 (millisecond values read as seconds) keep all their digits.
-    return F.when(s.isNotNull(), F.format_string("%04d%02d", year, month))
+    """UTC calendar month of epoch seconds as 'yyyyMM'; NULL for NULL.
+
+    Years past 9999 keep all their digits instead of wrapping.
+    """
+    d = utc_date(epoch_seconds)
+    return F.when(d.isNotNull(), F.format_string("%04d%02d", F.year(d), F.month(d)))

@@ -1,0 +1,30 @@
+"""Where jobs write: a fresh folder under the session's shared checkpoint folder.
+
+On a cluster every executor must see the output, so the folder comes from
+``spark.checkpoint.dir``, which a cluster points at shared storage. Only a
+local session without that setting gets a temporary folder of its own.
+"""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import SparkSession
+
+from reelrank.sources.snapshots import new_version
+
+
+def shared_root(spark: SparkSession) -> str:
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A folder name no earlier run used; nothing is created until a job writes."""
+    return f"{shared_root(spark)}/reelrank/{label}-{new_version()}"

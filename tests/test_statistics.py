@@ -55,11 +55,11 @@ def test_year_month_edges(spark):
     from reelrank.functions.time import year_month
 
     df = spark.createDataFrame(
-        [(1260759144,), (1262304000,), (1262303999,), (0,), (-1,), (4102444800,), (951782400,), (None,)],
+        [(1260759144,), (1262304000,), (1262303999,), (0,), (-1,), (4102444800,), (951782400,), (None,), (1797654093000,)],
         "t bigint",
     )
     got = [r[0] for r in df.select(year_month(F.col("t"))).collect()]
-    assert got == ["200912", "201001", "200912", "197001", "196912", "210001", "200002", None]
+    assert got == ["200912", "201001", "200912", "197001", "196912", "210001", "200002", None, "5893505"]
 
 
 def test_monthly_counts_sum_to_counts(spark, sf0001):
