@@ -13,3 +13,11 @@ tables in :mod:`reelrank.plans` and Structured Streaming jobs in
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's functions to Python workers by value, so pandas-backed
+# operators run whether or not reelrank is installed on the executors.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
