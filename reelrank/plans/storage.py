@@ -13,6 +13,13 @@ from reelrank.sources.snapshots import TableStore
 from reelrank.sql import register_rating_views
 
 
+# DuckDB statements over tables registered under their stored names, stating
+# the same results independently; the tests compare the jobs against them.
+TABLE_ROUNDTRIP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log"
+MOVIE_RATING_LOOKUP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log WHERE mid = 12"
+USER_RATING_LOOKUP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log WHERE uid = 1"
+
+
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rating table, replacing any previous copy, and read it back checked."""
     store = TableStore(spark, fresh_folder(spark, "roundtrip"))
