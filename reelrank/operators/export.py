@@ -30,3 +30,73 @@ def bulk_index_lines(docs: DataFrame, index: str) -> DataFrame:
     return docs.select("mid", F.concat_ws("\n", action, F.col("doc")).alias("value"))
 
 
+
+
+class BulkRejected(RuntimeError):
+    """A bulk request kept failing after every retry."""
+
+
+def http_bulk_sender(url: str, timeout: float = 10.0):
+    """A sender that POSTs a bulk body to ``<url>/_bulk`` and fails on any item error."""
+
+    def send(body: str) -> None:
+        import json
+        import urllib.request
+
+        request = urllib.request.Request(
+            url.rstrip("/") + "/_bulk",
+            data=body.encode("utf-8"),
+            headers={"Content-Type": "application/x-ndjson"},
+            method="POST",
+        )
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            reply = json.loads(response.read().decode("utf-8") or "{}")
+        if reply.get("errors"):
+            raise BulkRejected("bulk request reported item errors")
+
+    return send
+
+
+def publish_bulk(
+    docs: DataFrame,
+    send,
+    index: str,
+    docs_per_request: int = 500,
+    max_attempts: int = 5,
+    backoff_seconds: float = 0.5,
+) -> DataFrame:
+    """Send the documents in bulk requests from the executors; returns one row per request.
+
+    Each task cuts its rows into requests of at most ``docs_per_request``
+    documents and calls ``send(body)``, retrying with exponential backoff. A
+    request that still fails fails the task, and Spark retries the task;
+    because every action carries ``_id = mid``, a resend replaces documents and
+    never duplicates them. Report columns: (first_mid, docs, attempts).
+    """
+    lines = bulk_index_lines(docs, index)
+    schema = "first_mid bigint, docs int, attempts int"
+
+    def publish(batches):
+        import time
+
+        import pandas as pd
+
+        for pdf in batches:
+            for start in range(0, len(pdf), docs_per_request):
+                chunk = pdf.iloc[start : start + docs_per_request]
+                body = "\n".join(chunk["value"].tolist()) + "\n"
+                attempt = 0
+                while True:
+                    attempt += 1
+                    try:
+                        send(body)
+                        break
+                    except Exception:
+                        if attempt >= max_attempts:
+                            raise
+                        time.sleep(backoff_seconds * 2 ** (attempt - 1))
+                yield pd.DataFrame(
+                    {"first_mid": [int(chunk["mid"].iloc[0])], "docs": [len(chunk)], "attempts": [attempt]}
+                )
+
+    return lines.mapInPandas(publish, schema)

@@ -40,6 +40,21 @@ def average_scores(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("mid").agg(F.avg("score").alias("avg"))
 
 
+def rating_rollup(ratings: DataFrame) -> DataFrame:
+    """Ratings reduced to (mid, yearmonth, n, total): counts and score sums per month.
+
+    Rows without a timestamp keep a NULL month so they still count towards the
+    all-time figures. This is the only pass over the ratings; the aggregate is
+    combined map-side, so a hot movie is summed in every task before the shuffle.
+    """
+    month = F.when(F.col("timestamp").isNotNull(), year_month("timestamp"))
+    return (
+        ratings.select("mid", "score", month.alias("yearmonth"))
+        .groupBy("mid", "yearmonth")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"))
+    )
+
+
 def top_movies(counts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most-rated movies; ties broken by the smaller mid."""
     ranked = top_overall(counts, [F.desc("count"), F.asc("mid")], n)
@@ -105,3 +120,9 @@ WHERE yearmonth IN (
   SELECT DISTINCT strftime(make_timestamp("timestamp" * 1000000), '%Y%m') AS ym
   FROM rating_log WHERE "timestamp" IS NOT NULL ORDER BY ym DESC LIMIT 3)
 """
+
+RATING_ROLLUP_SQL = """
+SELECT mid, strftime(make_timestamp("timestamp" * 1000000), '%Y%m') AS yearmonth,
+       count(*) AS n, sum(score) AS total
+FROM rating_log GROUP BY 1, 2
+"""

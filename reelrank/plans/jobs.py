@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank import schemas
 from reelrank.operators import catalog, export, feeds, genres, merge
-from reelrank.functions.time import year_month
+from reelrank.operators.statistics import rating_rollup
 from reelrank.sources.snapshots import TableStore
 
 MOVIES = "movies"
@@ -102,21 +102,6 @@ def run_load(
 ROLLUP = "rating_rollup"
 
 
-def rating_rollup(ratings: DataFrame) -> DataFrame:
-    """Ratings reduced to (mid, yearmonth, n, total): counts and score sums per month.
-
-    Rows without a timestamp keep a NULL month so they still count towards the
-    all-time figures. This is the only pass over the ratings; the aggregate is
-    combined map-side, so a hot movie is summed in every task before the shuffle.
-    """
-    month = F.when(F.col("timestamp").isNotNull(), year_month("timestamp"))
-    return (
-        ratings.select("mid", "score", month.alias("yearmonth"))
-        .groupBy("mid", "yearmonth")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"))
-    )
-
-
 def statistics_tables(rollup: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The four statistics tables rolled up from :func:`rating_rollup`.
 

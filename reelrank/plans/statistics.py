@@ -36,3 +36,8 @@ def recent_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = stats.monthly_rating_counts(inputs.ratings(spark, data_dir))
     return stats.recent_top_movies(monthly, n=10, months=3)
+
+
+def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(mid, yearmonth, n, total): the one-pass roll-up the statistics tables come from."""
+    return stats.rating_rollup(inputs.ratings(spark, data_dir))

@@ -98,3 +98,11 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.feed(spark, data_dir, inputs.RATING_FEED),
         inputs.feed(spark, data_dir, inputs.TAG_FEED),
     )
+
+
+def search_index_publish(spark: SparkSession, data_dir: str, url: str, index: str = "movies") -> DataFrame:
+    """Publish one search document per movie to the index at ``url``; returns the request report."""
+    movies = catalog.canonical_movies(inputs.movies(spark, data_dir))
+    docs = export.search_documents(movies, catalog.movie_tags(inputs.tags(spark, data_dir)))
+    report = export.publish_bulk(docs, export.http_bulk_sender(url), index)
+    return report

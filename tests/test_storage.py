@@ -111,3 +111,40 @@ def test_sql_function_matches_column_expression(spark):
     df = spark.createDataFrame([(v,) for v in (0, -1, 1260759144, 1262304000, 4102444800, 1797654093000, None)], "t bigint")
     got = df.select(F.expr("year_month(t)").alias("a"), year_month("t").alias("b")).collect()
     assert all(r.a == r.b for r in got)
+
+
+def test_bulk_publish_retries_and_keys_by_mid(spark, sf0001, scratch):
+    from reelrank.operators import catalog, export
+
+    movies = catalog.canonical_movies(inputs.movies(spark, sf0001))
+    docs = export.search_documents(movies, catalog.movie_tags(inputs.tags(spark, sf0001)))
+    target = scratch
+
+    def flaky_sender(body):
+        # A made-up endpoint for the test: the first try of every body fails,
+        # the second stores it as a file named by its content.
+        import hashlib
+        import os
+
+        name = hashlib.sha1(body.encode("utf-8")).hexdigest()
+        marker = os.path.join(target, name + ".tried")
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise ConnectionError("made-up transient failure")
+        with open(os.path.join(target, name + ".ndjson"), "w", encoding="utf-8") as out:
+            out.write(body)
+
+    report = export.publish_bulk(docs.repartition(3), flaky_sender, "movies", docs_per_request=7, backoff_seconds=0)
+    rows_ = report.collect()
+    assert sum(r.docs for r in rows_) == docs.count()
+    assert all(r.attempts == 2 for r in rows_)
+    import glob
+
+    ids = []
+    for path in glob.glob(f"{target}/*.ndjson"):
+        lines = open(path, encoding="utf-8").read().splitlines()
+        for action, doc in zip(lines[0::2], lines[1::2]):
+            meta = json.loads(action)["index"]
+            assert meta["_index"] == "movies" and int(meta["_id"]) == json.loads(doc)["mid"]
+            ids.append(meta["_id"])
+    assert len(ids) == len(set(ids)) == docs.count()
