@@ -23,7 +23,11 @@ def utc_date(epoch_seconds: Column | str) -> Column:
 def year_month(epoch_seconds: Column | str) -> Column:
     """UTC calendar month of epoch seconds as 'yyyyMM'; NULL for NULL.
 
-    Years past 9999 keep all their digits instead of wrapping.
+    Built as the integer year * 100 + month and padded to six digits, which
+    stays inside generated code (a per-row format string costs far more).
+    Years past 9999 keep all their digits instead of being cut.
     """
     d = utc_date(epoch_seconds)
-    return F.when(d.isNotNull(), F.format_string("%04d%02d", F.year(d), F.month(d)))
+    ym = F.year(d) * 100 + F.month(d)
+    text = ym.cast("string")
+    return F.when(ym >= 100000, text).otherwise(F.lpad(text, 6, "0"))

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 YEAR_MONTH_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION year_month(epoch_seconds BIGINT)
 RETURNS STRING
-RETURN CASE WHEN date_from_unix_date(try_cast(floor(epoch_seconds / 86400) AS INT)) IS NOT NULL
-  THEN format_string('%04d%02d',
-    year(date_from_unix_date(try_cast(floor(epoch_seconds / 86400) AS INT))),
-    month(date_from_unix_date(try_cast(floor(epoch_seconds / 86400) AS INT)))) END
-"""
+RETURN CASE
+  WHEN ym IS NULL THEN NULL
+  WHEN ym >= 100000 THEN CAST(ym AS STRING)
+  ELSE lpad(CAST(ym AS STRING), 6, '0') END
+""".replace(
+    "ym",
+    "(year(date_from_unix_date(try_cast(floor(epoch_seconds / 86400) AS INT))) * 100"
+    " + month(date_from_unix_date(try_cast(floor(epoch_seconds / 86400) AS INT))))",
+)
 
 
 def register_year_month(spark: SparkSession) -> None:
