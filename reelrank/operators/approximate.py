@@ -48,9 +48,9 @@ def approximate_cosine_neighbours(
     seed: int = SEED,
 ) -> DataFrame:
     """Top-``k`` cosine neighbours found within shared k-means cells: (id, rank, neighbor, similarity)."""
-    prepared = _prepare_dense(vectors, id_col, vec_col)
+    prepared = _prepare_dense(vectors, id_col, vec_col).checkpoint()
     distinct, members = _distinct_vectors(prepared, ["vec", "dim"], k + 1)
-    unit = distinct.withColumn(
+    unit = distinct.checkpoint().withColumn(
         "unit", F.transform("vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)))
     )
     dims = [r["dim"] for r in unit.select("dim").distinct().collect()]
@@ -67,6 +67,7 @@ def approximate_cosine_neighbours(
     filed = parts[0]
     for p in parts[1:]:
         filed = filed.unionByName(p)
+    filed = filed.checkpoint()
     cands = _blocked_candidates(filed, DENSE, ["dim", "cell"], k + 1, min_similarity, block_rows)
     return _expand(cands, members, k).withColumnRenamed("id", id_col)
 

@@ -195,3 +195,44 @@ PARSE_MOVIE_LINES_SQL = _good_sql(
     [f"CAST({_field(1, '^')} AS BIGINT) AS mid"]
     + [f"{_field(i + 2, '^')} AS {c}" for i, c in enumerate(MOVIE_TEXT_COLUMNS)],
 )
+
+
+def _classify_sql(feed: str, dataset: str, sep: str, need: int, checks: list[str]) -> str:
+    good = " AND ".join(checks)
+    return (
+        f"SELECT '{dataset}' AS dataset, file, line_no, line, received_at, CASE "
+        r"WHEN regexp_full_match(line, '[\x00-\x20]*') THEN 'blank' "
+        f"WHEN len(string_split(line, '{sep}')) < {need} THEN 'fields' "
+        f"WHEN NOT coalesce({good}, false) THEN 'value' END AS reason FROM {feed}"
+    )
+
+
+CLASSIFY_RATINGS_SQL = _classify_sql(
+    "rating_feed", "ratings", ",", 4,
+    [_INT.format(c=_field(1, ",")), _INT.format(c=_field(2, ",")), _DEC.format(c=_field(3, ",")),
+     _INT.format(c=_field(4, ","))],
+)
+CLASSIFY_TAGS_SQL = _classify_sql(
+    "tag_feed", "tags", ",", 4,
+    [_INT.format(c=_field(1, ",")), _INT.format(c=_field(2, ",")), _INT.format(c=_field(4, ","))],
+)
+CLASSIFY_MOVIES_SQL = _classify_sql("movie_feed", "movies", "^", 10, [_INT.format(c=_field(1, "^"))])
+
+BAD_LINES_SQL = (
+    "SELECT dataset, file, line_no, line, reason FROM ("
+    + CLASSIFY_RATINGS_SQL + " UNION ALL " + CLASSIFY_TAGS_SQL + " UNION ALL " + CLASSIFY_MOVIES_SQL
+    + ") WHERE reason IS NOT NULL"
+)
+
+FEED_FILE_REPORT_SQL = (
+    "WITH c AS (" + CLASSIFY_RATINGS_SQL + " UNION ALL " + CLASSIFY_TAGS_SQL + " UNION ALL "
+    + CLASSIFY_MOVIES_SQL + "), "
+    "ts AS (SELECT file, line_no, \"timestamp\" FROM (" + PARSE_RATING_LINES_SQL + ") "
+    "UNION ALL SELECT file, line_no, \"timestamp\" FROM (" + PARSE_TAG_LINES_SQL + ")) "
+    "SELECT c.dataset, c.file, max(c.received_at) AS received_at, count(*) AS lines, "
+    "count(*) FILTER (WHERE reason IS NULL) AS loaded, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected, "
+    "count(*) FILTER (WHERE reason IS NULL AND c.dataset <> 'movies' AND ts.\"timestamp\" < "
+    "epoch(c.received_at) - 259200) AS late "
+    "FROM c LEFT JOIN (SELECT DISTINCT * FROM ts) ts ON c.dataset <> 'movies' AND ts.file = c.file AND ts.line_no = c.line_no "
+    "GROUP BY c.dataset, c.file"
+)

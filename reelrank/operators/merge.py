@@ -29,7 +29,8 @@ def append_new_rows(
     already-stored ones with one scan of the history and no shuffle of it.
     """
     cols = list(columns)
-    fresh = incoming.select(*cols).distinct()
+    # Counted and then used twice: checkpointing keeps the feed from being parsed again.
+    fresh = incoming.select(*cols).distinct().checkpoint()
     n_fresh = fresh.count()
     if n_fresh <= broadcast_limit:
         already = stored.select(*cols).join(F.broadcast(fresh), cols, "left_semi").distinct()
@@ -63,3 +64,32 @@ def upsert_movies(canonical: DataFrame, parsed: DataFrame) -> DataFrame:
         "mid", *MOVIE_TEXT_COLUMNS, F.lit("catalog").alias("source")
     )
     return latest.unionByName(kept)
+
+
+def _merge_sql(stored: str, parsed_sql: str, cols: str) -> str:
+    return (
+        f"SELECT {cols} FROM {stored} UNION ALL "
+        f"(SELECT DISTINCT {cols} FROM ({parsed_sql}) EXCEPT SELECT {cols} FROM {stored})"
+    )
+
+
+def _sql():
+    from reelrank.operators.catalog import CANONICAL_MOVIES_SQL
+    from reelrank.operators.feeds import PARSE_MOVIE_LINES_SQL, PARSE_RATING_LINES_SQL, PARSE_TAG_LINES_SQL
+
+    rating = _merge_sql("rating_log", PARSE_RATING_LINES_SQL, 'uid, mid, score, "timestamp"')
+    tag = _merge_sql("tag_log", PARSE_TAG_LINES_SQL, 'uid, mid, tag, "timestamp"')
+    text = ", ".join(MOVIE_TEXT_COLUMNS)
+    upsert = (
+        "WITH p AS (SELECT x.*, f.received_at FROM (" + PARSE_MOVIE_LINES_SQL + ") x "
+        "JOIN (SELECT DISTINCT file, line_no, received_at FROM movie_feed) f USING (file, line_no)), "
+        "last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mid "
+        "ORDER BY received_at DESC, file DESC, line_no DESC) AS rn FROM p) WHERE rn = 1) "
+        f"SELECT mid, {text}, 'feed' AS source FROM last UNION ALL "
+        f"SELECT mid, {text}, 'catalog' AS source FROM (" + CANONICAL_MOVIES_SQL + ") c "
+        "WHERE mid NOT IN (SELECT mid FROM last)"
+    )
+    return rating, tag, upsert
+
+
+RATING_MERGE_SQL, TAG_MERGE_SQL, CATALOG_UPSERT_SQL = _sql()

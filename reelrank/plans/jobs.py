@@ -44,11 +44,8 @@ def _check_feeds(store: TableStore, lines: dict[str, DataFrame]) -> dict[str, Da
     staged rows back cuts the lineage, so the tables, quarantine and counts
     below are cheap scans rather than three more parses of the raw lines.
     """
-    checked = {}
-    for dataset, df in lines.items():
-        seg = store.stage(f"checked_{dataset}", feeds.classify(df, dataset))
-        checked[dataset] = store.spark.read.parquet(store.segment_path(f"checked_{dataset}", seg))
-    return checked
+    staged = store.stage_many({f"checked_{d}": feeds.classify(df, d) for d, df in lines.items()})
+    return {d: store.spark.read.parquet(store.segment_path(f"checked_{d}", staged[f"checked_{d}"])) for d in lines}
 
 
 def _line_counts(checked: dict[str, DataFrame]) -> DataFrame:
@@ -87,14 +84,11 @@ def run_load(
     tables = {
         _DATASET_TABLE[d]: df.where(F.col("reason").isNull()).select(*_TYPED[d]) for d, df in checked.items()
     }
-    segments = {
-        name: store.stage(name, df, cluster_by=CLUSTER_BY.get(name)) for name, df in tables.items()
-    }
+    segments = store.stage_many({**tables, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY)
     new_movies = spark.read.parquet(store.segment_path(MOVIES, segments[MOVIES]))
     new_tags = spark.read.parquet(store.segment_path(TAGS, segments[TAGS]))
     docs = export.search_documents(catalog.canonical_movies(new_movies), catalog.movie_tags(new_tags))
     segments[SEARCH_DOCUMENTS] = store.stage(SEARCH_DOCUMENTS, docs.select(F.col("doc").alias("value")), fmt="text")
-    segments[QUARANTINE] = store.stage(QUARANTINE, _quarantine(checked))
     store.commit({name: [seg] for name, seg in segments.items()}, formats={SEARCH_DOCUMENTS: "text"})
     return _line_counts(checked)
 
@@ -119,12 +113,12 @@ def statistics_tables(rollup: DataFrame, movies: DataFrame) -> dict[str, DataFra
 def _write_statistics(store: TableStore, ratings: DataFrame, movies: DataFrame) -> dict[str, str]:
     seg = store.stage(ROLLUP, rating_rollup(ratings))
     rollup = store.spark.read.parquet(store.segment_path(ROLLUP, seg))
-    tables = statistics_tables(rollup, movies)
-    return {name: store.stage(name, tables[name]) for name in STATISTICS_TABLES}
+    return store.stage_many(statistics_tables(rollup, movies))
 
 
 def _row_counts(store: TableStore, segments: dict[str, str]) -> DataFrame:
     spark = store.spark
+    # Counting a written Parquet table reads only its footers.
     rows = [(name, spark.read.parquet(store.segment_path(name, seg)).count()) for name, seg in segments.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -164,10 +158,10 @@ def run_daily_refresh(
         RATINGS: merge.merge_ratings(ratings, feeds.good_rows(checked[feeds.RATINGS], feeds.RATINGS)),
         TAGS: merge.merge_tags(tags, feeds.good_rows(checked[feeds.TAGS], feeds.TAGS)),
     }
-    segments = {name: store.stage(name, df, cluster_by=CLUSTER_BY.get(name)) for name, df in merged.items()}
+    segments = store.stage_many({**merged, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY)
+    quarantine = segments.pop(QUARANTINE)
     new_movies = spark.read.parquet(store.segment_path(MOVIES, segments[MOVIES]))
     new_ratings = spark.read.parquet(store.segment_path(RATINGS, segments[RATINGS]))
     segments.update(_write_statistics(store, new_ratings, new_movies))
-    quarantine = store.stage(QUARANTINE, _quarantine(checked))
     store.commit({**{name: [seg] for name, seg in segments.items()}, QUARANTINE: [quarantine]})
     return _row_counts(store, segments)

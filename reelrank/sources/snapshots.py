@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,27 @@ class TableStore:
         writer.save(self.segment_path(name, segment))
         return segment
 
+    def stage_many(
+        self,
+        tables: dict[str, DataFrame],
+        cluster_by: dict[str, str] | None = None,
+        formats: dict[str, str] | None = None,
+        parallelism: int = 4,
+    ) -> dict[str, str]:
+        """Stage independent tables as concurrent Spark jobs; returns their segment ids.
+
+        Spark schedules jobs submitted from several driver threads side by side,
+        so small writes no longer wait for one another.
+        """
+        def one(item):
+            name, df = item
+            return name, self.stage(
+                name, df, cluster_by=(cluster_by or {}).get(name), fmt=(formats or {}).get(name, "parquet")
+            )
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            return dict(pool.map(one, tables.items()))
+
     def commit(self, tables: dict[str, list[str]], formats: dict[str, str] | None = None) -> str:
         """Make the listed segments the contents of their tables, all at once."""
         commit_id = new_version()
@@ -114,10 +136,7 @@ class TableStore:
         formats: dict[str, str] | None = None,
     ) -> dict[str, str]:
         """Stage every table, then commit them together; returns their paths."""
-        staged = {}
-        for name, df in tables.items():
-            fmt = (formats or {}).get(name, "parquet")
-            staged[name] = self.stage(name, df, cluster_by=(cluster_by or {}).get(name), fmt=fmt)
+        staged = self.stage_many(tables, cluster_by, formats)
         self.commit({name: [seg] for name, seg in staged.items()}, formats)
         return {name: self.segment_path(name, seg) for name, seg in staged.items()}
 
