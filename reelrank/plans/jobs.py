@@ -48,6 +48,25 @@ def _check_feeds(store: TableStore, lines: dict[str, DataFrame]) -> dict[str, Da
     return {d: store.spark.read.parquet(store.segment_path(f"checked_{d}", staged[f"checked_{d}"])) for d in lines}
 
 
+QUARANTINE_BAD_LINES = "quarantine"
+FAIL_ON_BAD_LINES = "fail"
+
+
+class BadLines(ValueError):
+    """A feed held lines that do not parse and the job was told not to accept any."""
+
+
+def _enforce(checked: dict[str, DataFrame], on_error: str) -> None:
+    """With ``on_error="fail"``, stop before any table changes if a line is bad."""
+    if on_error == QUARANTINE_BAD_LINES:
+        return
+    if on_error != FAIL_ON_BAD_LINES:
+        raise ValueError(f"on_error must be {QUARANTINE_BAD_LINES!r} or {FAIL_ON_BAD_LINES!r}")
+    bad = {d: df.where(F.col("reason").isNotNull()).count() for d, df in checked.items()}
+    if any(bad.values()):
+        raise BadLines(f"bad lines per feed: {bad}")
+
+
 def _line_counts(checked: dict[str, DataFrame]) -> DataFrame:
     parts = [
         df.agg(
@@ -71,16 +90,19 @@ def run_load(
     movie_lines: DataFrame,
     rating_lines: DataFrame,
     tag_lines: DataFrame,
+    on_error: str = QUARANTINE_BAD_LINES,
 ) -> DataFrame:
     """Replace the stored movie, rating and tag tables with the parsed feeds.
 
-    Bad lines go to the quarantine table instead of failing the load. Search
-    documents are rebuilt from the new tables. Everything is committed at
-    once; the result is (dataset, lines, loaded, rejected) per feed.
+    Bad lines go to the quarantine table instead of failing the load (with
+    ``on_error="fail"`` any bad line stops the load before a table changes).
+    Search documents are rebuilt from the new tables. Everything is committed
+    at once; the result is (dataset, lines, loaded, rejected) per feed.
     """
     checked = _check_feeds(
         store, {feeds.MOVIES: movie_lines, feeds.RATINGS: rating_lines, feeds.TAGS: tag_lines}
     )
+    _enforce(checked, on_error)
     tables = {
         _DATASET_TABLE[d]: df.where(F.col("reason").isNull()).select(*_TYPED[d]) for d, df in checked.items()
     }
@@ -141,6 +163,7 @@ def run_daily_refresh(
     movie_lines: DataFrame,
     rating_lines: DataFrame,
     tag_lines: DataFrame,
+    on_error: str = QUARANTINE_BAD_LINES,
 ) -> DataFrame:
     """Merge the feeds into the stored tables, then recompute the statistics.
 
@@ -152,6 +175,7 @@ def run_daily_refresh(
     checked = _check_feeds(
         store, {feeds.MOVIES: movie_lines, feeds.RATINGS: rating_lines, feeds.TAGS: tag_lines}
     )
+    _enforce(checked, on_error)
     movie_rows = feeds.good_rows(checked[feeds.MOVIES], feeds.MOVIES, keep_arrival=True)
     merged = {
         MOVIES: merge.upsert_movies(catalog.canonical_movies(movies), movie_rows).select(*schemas.MOVIE_COLUMNS),

@@ -148,3 +148,11 @@ def test_bulk_publish_retries_and_keys_by_mid(spark, sf0001, scratch):
             assert meta["_index"] == "movies" and int(meta["_id"]) == json.loads(doc)["mid"]
             ids.append(meta["_id"])
     assert len(ids) == len(set(ids)) == docs.count()
+
+
+def test_load_can_refuse_bad_lines(spark, sf0001):
+    store = TableStore(spark, fresh_folder(spark, "test"))
+    feeds = [inputs.feed(spark, sf0001, n) for n in (inputs.MOVIE_FEED, inputs.RATING_FEED, inputs.TAG_FEED)]
+    with pytest.raises(jobs.BadLines):
+        jobs.run_load(spark, store, *feeds, on_error="fail")
+    assert not store.exists(jobs.RATINGS)
