@@ -14,13 +14,13 @@ from reelrank.schemas import MOVIE_TEXT_COLUMNS, RATING_COLUMNS, TAG_COLUMNS
 BROADCAST_NEW_ROWS_LIMIT = 2_000_000
 
 
-def append_new_rows(
+def new_rows(
     stored: DataFrame,
     incoming: DataFrame,
     columns: Sequence[str],
     broadcast_limit: int = BROADCAST_NEW_ROWS_LIMIT,
 ) -> DataFrame:
-    """Stored rows as they are plus each distinct incoming row not stored yet.
+    """Each distinct incoming row that is not stored yet.
 
     Rows are compared on all ``columns``, so redelivered lines add nothing and a
     second merge of the same feed is a no-op. The incoming side is normally a
@@ -32,12 +32,32 @@ def append_new_rows(
     # Counted and then used twice: checkpointing keeps the feed from being parsed again.
     fresh = incoming.select(*cols).distinct().checkpoint()
     n_fresh = fresh.count()
+    history = stored.select(*cols)
     if n_fresh <= broadcast_limit:
-        already = stored.select(*cols).join(F.broadcast(fresh), cols, "left_semi").distinct()
-        new = fresh.join(already, cols, "left_anti")
-    else:
-        new = fresh.join(stored.select(*cols), cols, "left_anti")
-    return stored.select(*cols).unionByName(new)
+        small = F.broadcast(fresh)
+        already = history.join(small, _same(history, small, cols), "left_semi").distinct()
+        return fresh.join(already, _same(fresh, already, cols), "left_anti")
+    return fresh.join(history, _same(fresh, history, cols), "left_anti")
+
+
+def _same(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    """Row equality on ``cols`` where NULL equals NULL, still planned as a hash join."""
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def append_new_rows(
+    stored: DataFrame,
+    incoming: DataFrame,
+    columns: Sequence[str],
+    broadcast_limit: int = BROADCAST_NEW_ROWS_LIMIT,
+) -> DataFrame:
+    """Stored rows as they are plus each distinct incoming row not stored yet."""
+    cols = list(columns)
+    return stored.select(*cols).unionByName(new_rows(stored, incoming, cols, broadcast_limit))
 
 
 def merge_ratings(stored: DataFrame, parsed: DataFrame) -> DataFrame:

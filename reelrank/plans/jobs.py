@@ -132,10 +132,16 @@ def statistics_tables(rollup: DataFrame, movies: DataFrame) -> dict[str, DataFra
     return {RATING_COUNTS: counts, MONTHLY_RATING_COUNTS: monthly, AVERAGE_SCORES: averages, GENRE_TOP_MOVIES: nested}
 
 
-def _write_statistics(store: TableStore, ratings: DataFrame, movies: DataFrame) -> dict[str, str]:
-    seg = store.stage(ROLLUP, rating_rollup(ratings))
-    rollup = store.spark.read.parquet(store.segment_path(ROLLUP, seg))
-    return store.stage_many(statistics_tables(rollup, movies))
+def _write_statistics(store: TableStore, rollup: DataFrame, movies: DataFrame) -> dict[str, str]:
+    """Stage the roll-up and the four tables derived from it; returns their segments."""
+    seg = store.stage(ROLLUP, rollup)
+    written = store.spark.read.parquet(store.segment_path(ROLLUP, seg))
+    return {ROLLUP: seg, **store.stage_many(statistics_tables(written, movies))}
+
+
+def add_rollups(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sum two roll-ups: the stored one and that of the rows just appended."""
+    return old.unionByName(new).groupBy("mid", "yearmonth").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 def _row_counts(store: TableStore, segments: dict[str, str]) -> DataFrame:
@@ -149,43 +155,70 @@ def run_statistics(spark: SparkSession, store: TableStore, ratings: DataFrame, m
     """Replace the four statistics tables; returns (table_name, row_count)."""
     ratings = ratings.select(*schemas.RATING_COLUMNS)
     movies = movies.select(*schemas.MOVIE_COLUMNS)
-    segments = _write_statistics(store, ratings, movies)
+    segments = _write_statistics(store, rating_rollup(ratings), movies)
     store.commit({name: [seg] for name, seg in segments.items()})
+    segments.pop(ROLLUP)
     return _row_counts(store, segments)
 
 
 def run_daily_refresh(
     spark: SparkSession,
     store: TableStore,
-    movies: DataFrame,
-    ratings: DataFrame,
-    tags: DataFrame,
     movie_lines: DataFrame,
     rating_lines: DataFrame,
     tag_lines: DataFrame,
+    movies: DataFrame | None = None,
+    ratings: DataFrame | None = None,
+    tags: DataFrame | None = None,
     on_error: str = QUARANTINE_BAD_LINES,
 ) -> DataFrame:
-    """Merge the feeds into the stored tables, then recompute the statistics.
+    """Merge the feeds into the stored tables, then refresh the statistics.
 
     Movies are upserted by id (latest good line wins); ratings and tags gain
     only rows not already stored, so running twice on the same feeds changes
-    nothing. All seven tables and the quarantine commit together. Returns
+    nothing. Once ``store`` holds the tables of an earlier run, they are read
+    from it: the new rows are appended as one more segment instead of
+    rewriting the history, and the stored (movie, month) roll-up is updated by
+    adding the roll-up of the new rows alone, so the statistics never rescan
+    the history. The first run takes ``movies``, ``ratings`` and ``tags`` as the
+    starting tables. All tables and the quarantine commit together. Returns
     (table_name, row_count) for every table written.
     """
+    incremental = all(store.exists(t) for t in (MOVIES, RATINGS, TAGS, ROLLUP))
+    if incremental:
+        movies, ratings, tags = (
+            store.read(MOVIES, schemas.MOVIE), store.read(RATINGS, schemas.RATING), store.read(TAGS, schemas.TAG)
+        )
+    elif movies is None or ratings is None or tags is None:
+        raise ValueError("the first refresh of a store needs the starting movie, rating and tag tables")
     checked = _check_feeds(
         store, {feeds.MOVIES: movie_lines, feeds.RATINGS: rating_lines, feeds.TAGS: tag_lines}
     )
     _enforce(checked, on_error)
     movie_rows = feeds.good_rows(checked[feeds.MOVIES], feeds.MOVIES, keep_arrival=True)
-    merged = {
-        MOVIES: merge.upsert_movies(catalog.canonical_movies(movies), movie_rows).select(*schemas.MOVIE_COLUMNS),
-        RATINGS: merge.merge_ratings(ratings, feeds.good_rows(checked[feeds.RATINGS], feeds.RATINGS)),
-        TAGS: merge.merge_tags(tags, feeds.good_rows(checked[feeds.TAGS], feeds.TAGS)),
+    upserted = merge.upsert_movies(catalog.canonical_movies(movies), movie_rows).select(*schemas.MOVIE_COLUMNS)
+    added = {
+        RATINGS: merge.new_rows(ratings, feeds.good_rows(checked[feeds.RATINGS], feeds.RATINGS), schemas.RATING_COLUMNS),
+        TAGS: merge.new_rows(tags, feeds.good_rows(checked[feeds.TAGS], feeds.TAGS), schemas.TAG_COLUMNS),
     }
-    segments = store.stage_many({**merged, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY)
-    quarantine = segments.pop(QUARANTINE)
-    new_movies = spark.read.parquet(store.segment_path(MOVIES, segments[MOVIES]))
-    new_ratings = spark.read.parquet(store.segment_path(RATINGS, segments[RATINGS]))
-    segments.update(_write_statistics(store, new_ratings, new_movies))
-    store.commit({**{name: [seg] for name, seg in segments.items()}, QUARANTINE: [quarantine]})
-    return _row_counts(store, segments)
+    history = {RATINGS: ratings, TAGS: tags}
+    to_stage = {MOVIES: upserted, QUARANTINE: _quarantine(checked)}
+    for name, rows in added.items():
+        to_stage[name] = rows if incremental else history[name].select(*rows.columns).unionByName(rows)
+    staged = store.stage_many(to_stage, cluster_by=CLUSTER_BY)
+    tables = {MOVIES: [staged[MOVIES]], QUARANTINE: [staged[QUARANTINE]]}
+    for name in added:
+        tables[name] = (store.segments(name) if incremental else []) + [staged[name]]
+    appended = spark.read.parquet(store.segment_path(RATINGS, staged[RATINGS]))
+    rollup = add_rollups(store.read(ROLLUP), rating_rollup(appended)) if incremental else rating_rollup(appended)
+    new_movies = spark.read.parquet(store.segment_path(MOVIES, staged[MOVIES]))
+    stats = _write_statistics(store, rollup, new_movies)
+    tables.update({name: [seg] for name, seg in stats.items()})
+    store.commit(tables)
+    counts = {
+        MOVIES: new_movies.count(),
+        RATINGS: store.read(RATINGS).count(),
+        TAGS: store.read(TAGS).count(),
+        **{name: spark.read.parquet(store.segment_path(name, stats[name])).count() for name in STATISTICS_TABLES},
+    }
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")

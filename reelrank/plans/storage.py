@@ -91,12 +91,12 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_daily_refresh(
         spark,
         store,
-        inputs.movies(spark, data_dir),
-        inputs.ratings(spark, data_dir),
-        inputs.tags(spark, data_dir),
         inputs.feed(spark, data_dir, inputs.MOVIE_FEED),
         inputs.feed(spark, data_dir, inputs.RATING_FEED),
         inputs.feed(spark, data_dir, inputs.TAG_FEED),
+        movies=inputs.movies(spark, data_dir),
+        ratings=inputs.ratings(spark, data_dir),
+        tags=inputs.tags(spark, data_dir),
     )
 
 

@@ -101,3 +101,10 @@ def test_upsert_latest_line_wins(spark):
              F.col("received_at").cast("timestamp_ntz").alias("received_at"))
     got = {r.mid: (r.name, r.source) for r in merge.upsert_movies(canonical, parsed).collect()}
     assert got == {1: ("Second", "feed"), 2: ("Kept", "catalog"), 3: ("New", "feed")}
+
+
+def test_merge_compares_nulls_as_equal(spark):
+    stored = spark.createDataFrame([(1, 1, None, 10)], "uid bigint, mid bigint, tag string, timestamp bigint")
+    incoming = spark.createDataFrame([(1, 1, None, 10), (1, 1, "x", 10)], "uid bigint, mid bigint, tag string, timestamp bigint")
+    got = sorted(map(tuple, merge.merge_tags(stored, incoming).collect()), key=str)
+    assert got == sorted([(1, 1, None, 10), (1, 1, "x", 10)], key=str)

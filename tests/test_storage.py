@@ -91,16 +91,35 @@ def test_statistics_rejects_incomplete_input(spark, scratch):
         inputs.ratings(spark, scratch)
 
 
-def test_daily_refresh_is_idempotent(spark, sf0001):
+def test_daily_refresh_is_idempotent_and_incremental(spark, sf0001):
+    from reelrank.operators import merge
+    from reelrank.operators.statistics import rating_counts
+
     store = TableStore(spark, fresh_folder(spark, "test"))
     feeds = [inputs.feed(spark, sf0001, n) for n in (inputs.MOVIE_FEED, inputs.RATING_FEED, inputs.TAG_FEED)]
-    first = {r.table_name: r.row_count for r in jobs.run_daily_refresh(
-        spark, store, inputs.movies(spark, sf0001), inputs.ratings(spark, sf0001), inputs.tags(spark, sf0001), *feeds
-    ).collect()}
-    second = {r.table_name: r.row_count for r in jobs.run_daily_refresh(
-        spark, store, store.read(jobs.MOVIES), store.read(jobs.RATINGS), store.read(jobs.TAGS), *feeds
-    ).collect()}
+    start = dict(movies=inputs.movies(spark, sf0001), ratings=inputs.ratings(spark, sf0001), tags=inputs.tags(spark, sf0001))
+    first = {r.table_name: r.row_count for r in jobs.run_daily_refresh(spark, store, *feeds, **start).collect()}
+    ratings_after_first = rows(store.read(jobs.RATINGS))
+    counts_after_first = rows(store.read(jobs.RATING_COUNTS))
+    second = {r.table_name: r.row_count for r in jobs.run_daily_refresh(spark, store, *feeds).collect()}
     assert first == second
+    assert rows(store.read(jobs.RATINGS)) == ratings_after_first
+    assert rows(store.read(jobs.RATING_COUNTS)) == counts_after_first
+    # An incremental run with new lines appends a segment and adds to the roll-up.
+    extra = spark.createDataFrame(
+        [("extra.csv", 1, "999999,7,4.5,1262304000", None)],
+        "file string, line_no bigint, line string, received_at timestamp_ntz",
+    )
+    jobs.run_daily_refresh(spark, store, feeds[0], feeds[1].unionByName(extra), feeds[2])
+    assert len(store.segments(jobs.RATINGS)) == 3
+    from reelrank.operators.feeds import parse_ratings
+
+    merged = merge.append_new_rows(
+        inputs.ratings(spark, sf0001),
+        parse_ratings(feeds[1].unionByName(extra)),
+        ["uid", "mid", "score", "timestamp"],
+    )
+    assert rows(store.read(jobs.RATING_COUNTS)) == rows(rating_counts(merged))
 
 
 def test_sql_function_matches_column_expression(spark):
