@@ -222,3 +222,44 @@ def run_daily_refresh(
         **{name: spark.read.parquet(store.segment_path(name, stats[name])).count() for name in STATISTICS_TABLES},
     }
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def run_rating_merge(spark: SparkSession, store: TableStore, rating_lines: DataFrame) -> DataFrame:
+    """Append the feed's new ratings to the stored rating table; quarantine bad lines.
+
+    The new rows become one more segment of the table, so the history is
+    neither rewritten nor shuffled. Rerunning with the same feed adds nothing.
+    Returns the stored table after the merge.
+    """
+    return _append_feed(spark, store, RATINGS, feeds.RATINGS, rating_lines, schemas.RATING)
+
+
+def run_tag_merge(spark: SparkSession, store: TableStore, tag_lines: DataFrame) -> DataFrame:
+    """Append the feed's new tags to the stored tag table; quarantine bad lines."""
+    return _append_feed(spark, store, TAGS, feeds.TAGS, tag_lines, schemas.TAG)
+
+
+def _append_feed(spark, store, table, dataset, lines, schema) -> DataFrame:
+    checked = _check_feeds(store, {dataset: lines})
+    stored = store.read(table, schema)
+    new = merge.new_rows(stored, feeds.good_rows(checked[dataset], dataset), schema.fieldNames())
+    staged = store.stage_many({table: new, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY)
+    store.commit({table: store.segments(table) + [staged[table]], QUARANTINE: [staged[QUARANTINE]]})
+    return store.read(table, schema)
+
+
+def run_catalog_upsert(spark: SparkSession, store: TableStore, movie_lines: DataFrame) -> DataFrame:
+    """Replace the stored movie table with the feed upserted into it; quarantine bad lines.
+
+    The latest good line of a movie id wins over its stored record. The new
+    table and the quarantine commit together. Returns the merged rows with
+    ``source`` saying whether each came from the feed or the catalogue.
+    """
+    checked = _check_feeds(store, {feeds.MOVIES: movie_lines})
+    rows = feeds.good_rows(checked[feeds.MOVIES], feeds.MOVIES, keep_arrival=True)
+    merged = merge.upsert_movies(catalog.canonical_movies(store.read(MOVIES, schemas.MOVIE)), rows)
+    staged = store.stage_many({"movies_upserted": merged, QUARANTINE: _quarantine(checked)})
+    written = spark.read.parquet(store.segment_path("movies_upserted", staged["movies_upserted"]))
+    movie_seg = store.stage(MOVIES, written.select(*schemas.MOVIE_COLUMNS), cluster_by=CLUSTER_BY[MOVIES])
+    store.commit({MOVIES: [movie_seg], QUARANTINE: [staged[QUARANTINE]]})
+    return written

@@ -52,8 +52,17 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def segment_path(self, name: str, segment: str) -> str:
+        if "/" in segment:
+            return segment
         return f"{self.root}/{name}/segment={segment}"
 
+    def adopt(self, name: str, path: str) -> str:
+        """Commit an existing Parquet table at ``path`` as table ``name``, without copying it.
+
+        Later appends add segments beside it; the adopted files are only read.
+        """
+        return self.commit({name: [path]})
+
     def stage(
         self,
         name: str,

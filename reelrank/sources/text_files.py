@@ -44,7 +44,9 @@ def read_lines(spark: SparkSession, path: str | list[str], root: str | None = No
             F.lit(0),
         ).alias("offset"),
     )
-    numbered = in_split.join(F.broadcast(before), ["path", "block"])
+    # Adaptive execution broadcasts this one-row-per-split table when its measured
+    # size is small, and shuffles it otherwise.
+    numbered = in_split.join(before, ["path", "block"])
     file_name = F.col("path")
     if root is not None:
         prefix = root.rstrip("/") + "/"

@@ -108,3 +108,19 @@ def test_merge_compares_nulls_as_equal(spark):
     incoming = spark.createDataFrame([(1, 1, None, 10), (1, 1, "x", 10)], "uid bigint, mid bigint, tag string, timestamp bigint")
     got = sorted(map(tuple, merge.merge_tags(stored, incoming).collect()), key=str)
     assert got == sorted([(1, 1, None, 10), (1, 1, "x", 10)], key=str)
+
+
+def test_merge_jobs_append_and_rerun(spark, sf0001):
+    from reelrank.plans import jobs
+    from reelrank.plans.workspace import fresh_folder
+    from reelrank.sources.snapshots import TableStore
+    from reelrank.sources.tables import table_path
+
+    store = TableStore(spark, fresh_folder(spark, "test"))
+    store.adopt(jobs.RATINGS, table_path(sf0001, "rating_log"))
+    lines = spark.read.parquet(f"{sf0001}/rating_feed.parquet")
+    first = sorted(map(tuple, jobs.run_rating_merge(spark, store, lines).collect()), key=str)
+    assert len(store.segments(jobs.RATINGS)) == 2
+    second = sorted(map(tuple, jobs.run_rating_merge(spark, store, lines).collect()), key=str)
+    assert first == second
+    assert store.read(jobs.QUARANTINE).count() == plans.bad_lines(spark, sf0001).where("dataset = 'ratings'").count()
