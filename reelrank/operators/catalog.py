@@ -23,16 +23,14 @@ def canonical_movies(movies: DataFrame) -> DataFrame:
 def movie_tags(tags: DataFrame, separator: str = "|") -> DataFrame:
     """Distinct trimmed tags of each movie, case kept, in binary order, joined.
 
-    Pairs are deduplicated before grouping, so the shuffle carries each
-    (mid, tag) once however often users repeat it.
+    ``collect_set`` is merged map-side, so one shuffle carries each (mid, tag)
+    at most once per task however often users repeat it.
     """
-    pairs = (
-        tags.select("mid", strip_controls("tag").alias("tag"))
-        .where(F.col("tag").isNotNull() & (F.col("tag") != ""))
-        .distinct()
+    trimmed = tags.select("mid", strip_controls("tag").alias("tag")).where(
+        F.col("tag").isNotNull() & (F.col("tag") != "")
     )
-    return pairs.groupBy("mid").agg(
-        F.concat_ws(separator, F.array_sort(F.collect_list("tag"))).alias("tags")
+    return trimmed.groupBy("mid").agg(
+        F.concat_ws(separator, F.array_sort(F.collect_set("tag"))).alias("tags")
     )
 
 

@@ -60,11 +60,12 @@ def genre_membership(
 
 
 def genre_membership_from_data(movies: DataFrame) -> DataFrame:
-    """(genres, mid) for every distinct lower-cased genre token a movie carries."""
-    return (
-        movies.select(F.explode(F.array_distinct(genre_tokens("genres"))).alias("genres"), "mid")
-        .distinct()
-    )
+    """(genres, mid) for every distinct lower-cased genre token a movie carries.
+
+    ``movies`` holds one row per mid (see ``canonical_movies``), so removing
+    repeats within each list is enough and no shuffle is needed.
+    """
+    return movies.select(F.explode(F.array_distinct(genre_tokens("genres"))).alias("genres"), "mid")
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:
