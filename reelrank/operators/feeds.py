@@ -23,29 +23,44 @@ FIELDS = "fields"
 VALUE = "value"
 
 
-def _reason(line: Column, n_fields: Column, required: int, valid: Column) -> Column:
+def _reason(n_fields: Column, required: int, valid: Column) -> Column:
     return (
-        F.when(strip_controls(line) == "", F.lit(BLANK))
+        F.when(F.col("_blank"), F.lit(BLANK))
         .when(n_fields < required, F.lit(FIELDS))
         .when(~F.coalesce(valid, F.lit(False)), F.lit(VALUE))
     )
 
 
+def _fields(lines: DataFrame, delimiter: str, count: int) -> DataFrame:
+    """The line's first ``count`` fields, trimmed, as _t0.., with _n fields in all.
+
+    Each step is its own projection: the split is computed once per line and
+    reused, because Spark does not merge projections that would repeat a
+    costly expression.
+    """
+    split = lines.select("*", split_fields("line", delimiter).alias("_f"))
+    return split.select(
+        "file", "line_no", "line", "received_at",
+        F.size("_f").alias("_n"),
+        (strip_controls("line") == "").alias("_blank"),
+        *[strip_controls(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in range(count)],
+    )
+
+
 def classify_ratings(lines: DataFrame) -> DataFrame:
     """Every rating line with its parsed values and ``reason`` (NULL when good).
 
     Format ``uid,mid,score,timestamp``; surplus trailing fields are ignored.
     """
-    f = split_fields("line", ",")
-    uid = parse_long(strip_controls(F.get(f, 0)))
-    mid = parse_long(strip_controls(F.get(f, 1)))
-    score = parse_double(strip_controls(F.get(f, 2)))
-    ts = parse_long(strip_controls(F.get(f, 3)))
-    valid = uid.isNotNull() & mid.isNotNull() & score.isNotNull() & ts.isNotNull()
-    return lines.select(
-        "file", "line_no", "line", "received_at",
-        uid.alias("uid"), mid.alias("mid"), score.alias("score"), ts.alias("timestamp"),
-        _reason(F.col("line"), F.size(f), 4, valid).alias("reason"),
+    parsed = _fields(lines, ",", 4).select(
+        "file", "line_no", "line", "received_at", "_n", "_blank",
+        parse_long("_t0").alias("uid"), parse_long("_t1").alias("mid"),
+        parse_double("_t2").alias("score"), parse_long("_t3").alias("timestamp"),
+    )
+    valid = F.col("uid").isNotNull() & F.col("mid").isNotNull() & F.col("score").isNotNull() & F.col("timestamp").isNotNull()
+    return parsed.select(
+        "file", "line_no", "line", "received_at", "uid", "mid", "score", "timestamp",
+        _reason(F.col("_n"), 4, valid).alias("reason"),
     )
 
 
@@ -55,16 +70,15 @@ def classify_tags(lines: DataFrame) -> DataFrame:
     Format ``uid,mid,tag,timestamp``. A comma inside the tag shifts its rest
     into the timestamp field, which then usually fails to parse.
     """
-    f = split_fields("line", ",")
-    uid = parse_long(strip_controls(F.get(f, 0)))
-    mid = parse_long(strip_controls(F.get(f, 1)))
-    tag = strip_controls(F.get(f, 2))
-    ts = parse_long(strip_controls(F.get(f, 3)))
-    valid = uid.isNotNull() & mid.isNotNull() & ts.isNotNull()
-    return lines.select(
-        "file", "line_no", "line", "received_at",
-        uid.alias("uid"), mid.alias("mid"), tag.alias("tag"), ts.alias("timestamp"),
-        _reason(F.col("line"), F.size(f), 4, valid).alias("reason"),
+    parsed = _fields(lines, ",", 4).select(
+        "file", "line_no", "line", "received_at", "_n", "_blank",
+        parse_long("_t0").alias("uid"), parse_long("_t1").alias("mid"),
+        F.col("_t2").alias("tag"), parse_long("_t3").alias("timestamp"),
+    )
+    valid = F.col("uid").isNotNull() & F.col("mid").isNotNull() & F.col("timestamp").isNotNull()
+    return parsed.select(
+        "file", "line_no", "line", "received_at", "uid", "mid", "tag", "timestamp",
+        _reason(F.col("_n"), 4, valid).alias("reason"),
     )
 
 
@@ -74,12 +88,14 @@ def classify_movies(lines: DataFrame) -> DataFrame:
     Format ``mid^name^descri^timelong^issue^shoot^language^genres^actors^directors``;
     fields after the tenth are ignored, empty fields stay ''.
     """
-    f = split_fields("line", "^")
-    mid = parse_long(strip_controls(F.get(f, 0)))
-    texts = [strip_controls(F.get(f, i + 1)).alias(c) for i, c in enumerate(MOVIE_TEXT_COLUMNS)]
-    return lines.select(
-        "file", "line_no", "line", "received_at", mid.alias("mid"), *texts,
-        _reason(F.col("line"), F.size(f), 10, mid.isNotNull()).alias("reason"),
+    parsed = _fields(lines, "^", 10).select(
+        "file", "line_no", "line", "received_at", "_n", "_blank",
+        parse_long("_t0").alias("mid"),
+        *[F.col(f"_t{i + 1}").alias(c) for i, c in enumerate(MOVIE_TEXT_COLUMNS)],
+    )
+    return parsed.select(
+        "file", "line_no", "line", "received_at", "mid", *MOVIE_TEXT_COLUMNS,
+        _reason(F.col("_n"), 10, F.col("mid").isNotNull()).alias("reason"),
     )
 
 

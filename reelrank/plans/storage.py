@@ -22,7 +22,7 @@ USER_RATING_LOOKUP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rating table, replacing any previous copy, and read it back checked."""
-    store = TableStore(spark, fresh_folder(spark, "roundtrip"))
+    store = TableStore(spark, fresh_folder(spark, "roundtrip"), new=True)
     store.replace({jobs.RATINGS: inputs.ratings(spark, data_dir)})
     return store.read(jobs.RATINGS, schemas.RATING)
 
@@ -42,12 +42,12 @@ def clustered_lookup(
 
 
 def movie_rating_lookup(spark: SparkSession, data_dir: str, mid: int = 12) -> DataFrame:
-    store = TableStore(spark, fresh_folder(spark, "lookup"))
+    store = TableStore(spark, fresh_folder(spark, "lookup"), new=True)
     return clustered_lookup(spark, inputs.ratings(spark, data_dir), "mid", mid, store)
 
 
 def user_rating_lookup(spark: SparkSession, data_dir: str, uid: int = 1) -> DataFrame:
-    store = TableStore(spark, fresh_folder(spark, "lookup"))
+    store = TableStore(spark, fresh_folder(spark, "lookup"), new=True)
     return clustered_lookup(spark, inputs.ratings(spark, data_dir), "uid", uid, store)
 
 
@@ -55,7 +55,7 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one JSON document per movie to a folder and return them as (mid, doc)."""
     movies = catalog.canonical_movies(inputs.movies(spark, data_dir))
     docs = export.search_documents(movies, catalog.movie_tags(inputs.tags(spark, data_dir)))
-    store = TableStore(spark, fresh_folder(spark, "search"))
+    store = TableStore(spark, fresh_folder(spark, "search"), new=True)
     store.replace({jobs.SEARCH_DOCUMENTS: docs.select(F.col("doc").alias("value"))}, formats={jobs.SEARCH_DOCUMENTS: "text"})
     written = store.read(jobs.SEARCH_DOCUMENTS)
     return written.select(F.get_json_object("value", "$.mid").cast("bigint").alias("mid"), F.col("value").alias("doc"))
@@ -71,7 +71,7 @@ def sql_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark, fresh_folder(spark, "load"))
+    store = TableStore(spark, fresh_folder(spark, "load"), new=True)
     return jobs.run_load(
         spark,
         store,
@@ -82,12 +82,12 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark, fresh_folder(spark, "statistics"))
+    store = TableStore(spark, fresh_folder(spark, "statistics"), new=True)
     return jobs.run_statistics(spark, store, inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore(spark, fresh_folder(spark, "refresh"))
+    store = TableStore(spark, fresh_folder(spark, "refresh"), new=True)
     return jobs.run_daily_refresh(
         spark,
         store,

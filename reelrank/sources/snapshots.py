@@ -47,9 +47,11 @@ def new_version() -> str:
 class TableStore:
     """Tables kept as committed lists of Parquet (or text) segments under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the store at ``root``; ``new=True`` for a folder no one has written yet."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, tuple[list[str], str]] | None = {} if new else None
 
     def segment_path(self, name: str, segment: str) -> str:
         if "/" in segment:
@@ -112,16 +114,28 @@ class TableStore:
         """Make the listed segments the contents of their tables, all at once."""
         commit_id = new_version()
         rows = [(name, segs, (formats or {}).get(name, "parquet")) for name, segs in sorted(tables.items())]
+        known = self.manifest()
         (
             self.spark.createDataFrame(rows, _MANIFEST)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.root}/{COMMITS}/commit={commit_id}")
         )
+        self._known = {**known, **{name: (list(segs), fmt) for name, segs, fmt in rows}}
         return commit_id
 
-    def manifest(self) -> dict[str, tuple[list[str], str]]:
-        """Table name to (segments, format) of its newest commit."""
+    def manifest(self, refresh: bool = False) -> dict[str, tuple[list[str], str]]:
+        """Table name to (segments, format) of its newest commit.
+
+        Read once per store object and then kept up to date by its own
+        commits; ``refresh`` rereads it to see commits made elsewhere.
+        """
+        if self._known is not None and not refresh:
+            return dict(self._known)
+        self._known = self._read_manifest()
+        return dict(self._known)
+
+    def _read_manifest(self) -> dict[str, tuple[list[str], str]]:
         try:
             manifests = self.spark.read.schema(
                 "table string, segments array<string>, format string, commit string"
