@@ -55,7 +55,10 @@ def read_lines(spark: SparkSession, path: str | list[str], root: str | None = No
         file_name.alias("file"),
         (F.col("offset") + F.col("pos")).cast("bigint").alias("line_no"),
         "line",
-        F.to_timestamp_ntz(F.date_format(F.col("mtime"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("received_at"),
+        # Modification time as UTC wall time, whatever the session time zone.
+        F.expr("timestampadd(MICROSECOND, unix_micros(mtime), TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias(
+            "received_at"
+        ),
     )
 
 

@@ -68,3 +68,18 @@ def test_monthly_counts_sum_to_counts(spark, sf0001):
     dated = ratings.where("timestamp IS NOT NULL").groupBy("mid").count()
     diff = monthly.join(dated, "mid", "full").where("`sum(count)` IS DISTINCT FROM `count`")
     assert diff.count() == 0
+
+
+def test_results_ignore_session_zone(spark, sf0001):
+    from reelrank.plans import feeds as feed_plans
+    from tests.oracle import spark_rows
+
+    jobs = [plans.monthly_rating_counts, plans.ratings_by_month, feed_plans.feed_file_report]
+    utc = [spark_rows(job(spark, sf0001)) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = [spark_rows(job(spark, sf0001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == other

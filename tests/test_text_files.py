@@ -45,3 +45,20 @@ def test_load_ratings_equals_parsed_feed(spark, sf0001, scratch):
     want = parse_ratings(no_mark)
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
     assert got.where(F.col("file").startswith("/")).count() == 0
+
+
+def test_arrival_time_ignores_session_zone(spark, scratch):
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "w") as out:
+        out.write("1,2,3.0,4\n")
+    os.utime(path, (1_700_000_000, 1_700_000_000))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = read_lines(spark, scratch, root=scratch).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    import datetime
+
+    assert got.received_at == datetime.datetime(2023, 11, 14, 22, 13, 20)
+    assert (got.file, got.line_no, got.line) == ("a.csv", 1, "1,2,3.0,4")
