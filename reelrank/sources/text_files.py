@@ -18,19 +18,19 @@ from pyspark.sql import functions as F
 from reelrank.operators import feeds
 
 
-def read_lines(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
-    """(file, line_no, line, received_at) for every line of the text files under ``path``.
-
-    ``file`` is the path relative to ``root`` when given, ``received_at`` the
-    file's modification time as UTC wall time.
-    """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+def raw_lines(reader) -> DataFrame:
+    """Lines with their file, split start and file time from a text ``DataFrameReader`` result."""
+    return reader.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("mtime"),
-        F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """(file, line_no, line, received_at) from :func:`raw_lines` output of whole files."""
+    raw = raw.withColumn("seq", F.monotonically_increasing_id())
     # Within one split the rows keep file order and monotonically_increasing_id
     # rises with it; the window covers one split, which one task reads anyway.
     in_split = raw.withColumn("pos", F.row_number().over(Window.partitionBy("path", "block").orderBy("seq")))
@@ -62,6 +62,16 @@ def read_lines(spark: SparkSession, path: str | list[str], root: str | None = No
     )
 
 
+def read_lines(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
+    """(file, line_no, line, received_at) for every line of the text files under ``path``.
+
+    ``file`` is the path relative to ``root`` when given, ``received_at`` the
+    file's modification time as UTC wall time.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return number_lines(raw_lines(reader), root)
+
+
 def _regex_escape(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c not in "/_-" else c for c in text)
 

@@ -62,3 +62,31 @@ def test_arrival_time_ignores_session_zone(spark, scratch):
 
     assert got.received_at == datetime.datetime(2023, 11, 14, 22, 13, 20)
     assert (got.file, got.line_no, got.line) == ("a.csv", 1, "1,2,3.0,4")
+
+
+def test_text_stream_matches_batch_read(spark, sf0001, scratch):
+    import tempfile
+
+    from reelrank.operators.feeds import parse_ratings
+    from reelrank.streaming.text_ingest import ingested, run_text_rating_ingest
+
+    feed = inputs.feed(spark, sf0001, inputs.RATING_FEED)
+    by_file = {}
+    for r in feed.collect():
+        by_file.setdefault(r.file, []).append((r.line_no, r.line))
+    src = os.path.join(scratch, "incoming")
+    os.makedirs(src)
+    names = sorted(by_file)
+    for i, name in enumerate(names):
+        flat = name.replace("/", "_")
+        with open(os.path.join(src, flat), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(line for _, line in sorted(by_file[name])))
+        os.utime(os.path.join(src, flat), (1_700_000_000 + i, 1_700_000_000 + i))
+        if i == 0:
+            out_root = tempfile.mkdtemp(prefix="run-")
+            run_text_rating_ingest(spark, src, out_root, root=src, max_files_per_trigger=1)
+    run_text_rating_ingest(spark, src, out_root, root=src, max_files_per_trigger=1)
+    got = ingested(spark, out_root).select("file", "line_no", "uid", "mid", "score", "timestamp")
+    want = parse_ratings(read_lines(spark, src, root=src)).select("file", "line_no", "uid", "mid", "score", "timestamp")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.count() > 0
