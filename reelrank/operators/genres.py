@@ -159,3 +159,8 @@ GENRE_TOP_MOVIES_MIN_RATINGS_SQL = _top10(GENRE_MEMBERSHIP_SQL, 20)
 GENRE_TOP_MOVIES_DATA_LABELS_SQL = _top10(
     "SELECT tok AS genres, mid FROM (" + _TOKENS_SQL + ") WHERE tok <> ''"
 )
+
+GENRE_TOP_NESTED_SQL = (
+    "SELECT genres, list({'mid': mid, 'score': score} ORDER BY rank) AS recs FROM ("
+    + GENRE_TOP_MOVIES_SQL + ") GROUP BY genres"
+)

@@ -263,3 +263,42 @@ def run_catalog_upsert(spark: SparkSession, store: TableStore, movie_lines: Data
     movie_seg = store.stage(MOVIES, written.select(*schemas.MOVIE_COLUMNS), cluster_by=CLUSTER_BY[MOVIES])
     store.commit({MOVIES: [movie_seg], QUARANTINE: [staged[QUARANTINE]]})
     return written
+
+
+def _job_sql():
+    """DuckDB statements stating the row counts the whole-run jobs report."""
+    from reelrank.operators.feeds import CLASSIFY_MOVIES_SQL, CLASSIFY_RATINGS_SQL, CLASSIFY_TAGS_SQL
+    from reelrank.operators.genres import GENRE_TOP_MOVIES_SQL
+    from reelrank.operators.merge import CATALOG_UPSERT_SQL, RATING_MERGE_SQL, TAG_MERGE_SQL
+
+    load = (
+        "SELECT dataset, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS loaded, "
+        "count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM ("
+        + CLASSIFY_RATINGS_SQL + " UNION ALL " + CLASSIFY_TAGS_SQL + " UNION ALL " + CLASSIFY_MOVIES_SQL
+        + ") GROUP BY dataset"
+    )
+
+    def statistics(ratings: str, top: str) -> str:
+        month = "strftime(make_timestamp(\"timestamp\" * 1000000), '%Y%m')"
+        return (
+            f"SELECT 'rating_counts' AS table_name, count(DISTINCT mid) AS row_count FROM {ratings} "
+            f"UNION ALL SELECT 'monthly_rating_counts', count(*) FROM "
+            f"(SELECT DISTINCT {month}, mid FROM {ratings} WHERE \"timestamp\" IS NOT NULL) "
+            f"UNION ALL SELECT 'average_scores', count(DISTINCT mid) FROM {ratings} "
+            f"UNION ALL SELECT 'genre_top_movies', count(DISTINCT genres) FROM ({top})"
+        )
+
+    stats = statistics("rating_log", GENRE_TOP_MOVIES_SQL)
+    merged_top = GENRE_TOP_MOVIES_SQL.replace("FROM movie_catalog", "FROM (" + CATALOG_UPSERT_SQL + ")").replace(
+        "FROM rating_log", "FROM (" + RATING_MERGE_SQL + ")"
+    )
+    refresh = (
+        "SELECT 'movies' AS table_name, count(*) AS row_count FROM (" + CATALOG_UPSERT_SQL + ") "
+        "UNION ALL SELECT 'ratings', count(*) FROM (" + RATING_MERGE_SQL + ") "
+        "UNION ALL SELECT 'tags', count(*) FROM (" + TAG_MERGE_SQL + ") UNION ALL "
+        + statistics("(" + RATING_MERGE_SQL + ")", merged_top)
+    )
+    return load, stats, refresh
+
+
+LOAD_JOB_SQL, STATISTICS_JOB_SQL, DAILY_REFRESH_SQL = _job_sql()
