@@ -1,4 +1,4 @@
-"""Rating ingest: parse each delivered line once into good rows and quarantine.
+"""Feed ingest: parse each delivered line once into good rows and quarantine.
 
 Two queries read the same source: one appends good ratings, the other bad
 lines with their reason. Both use the file sink, whose commit log makes every
@@ -12,31 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import feeds
-from reelrank.streaming.sources import classified_ratings, run_to_end
+from reelrank.streaming.sources import classified, run_to_end
 
 GOOD = "ratings"
 BAD = "bad_lines"
 
 
-def start_rating_ingest(
+def start_feed_ingest(
     spark: SparkSession,
     source: str,
     out_root: str,
+    dataset: str = feeds.RATINGS,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Start both queries; returns (good_query, bad_query)."""
-    lines = classified_ratings(spark, source, max_files_per_trigger)
+    """Start both queries for one feed ('movies', 'ratings' or 'tags'); returns (good, bad)."""
+    lines = classified(spark, source, dataset, max_files_per_trigger)
     trigger = trigger or {"availableNow": True}
+    good_name = dataset if dataset != feeds.RATINGS else GOOD
     good = (
-        feeds.good_rows(lines, feeds.RATINGS)
+        feeds.good_rows(lines, dataset)
         .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/{GOOD}")
+        .option("checkpointLocation", f"{out_root}/_checkpoints/{good_name}")
         .trigger(**trigger)
-        .start(f"{out_root}/{GOOD}")
+        .start(f"{out_root}/{good_name}")
     )
     bad = (
-        feeds.bad_rows(lines, feeds.RATINGS)
+        feeds.bad_rows(lines, dataset)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{out_root}/_checkpoints/{BAD}")
         .trigger(**trigger)
@@ -45,14 +47,37 @@ def start_rating_ingest(
     return good, bad
 
 
-def run_rating_ingest(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every file delivered so far, then stop."""
-    for q in start_rating_ingest(spark, source, out_root, max_files_per_trigger=max_files_per_trigger):
+def start_rating_ingest(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Start both queries for the rating feed; returns (good_query, bad_query)."""
+    return start_feed_ingest(spark, source, out_root, feeds.RATINGS, trigger, max_files_per_trigger)
+
+
+def run_feed_ingest(
+    spark: SparkSession, source: str, out_root: str, dataset: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Process every file of one feed delivered so far, then stop."""
+    for q in start_feed_ingest(spark, source, out_root, dataset, max_files_per_trigger=max_files_per_trigger):
         run_to_end(q)
 
 
+def run_rating_ingest(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> None:
+    """Process every rating file delivered so far, then stop."""
+    run_feed_ingest(spark, source, out_root, feeds.RATINGS, max_files_per_trigger)
+
+
 def ingested_ratings(spark: SparkSession, out_root: str) -> DataFrame:
     """Good rows appended so far: (file, line_no, uid, mid, score, timestamp)."""
     return spark.read.parquet(f"{out_root}/{GOOD}").select(
         "file", "line_no", "uid", "mid", "score", F.col("timestamp")
     )
+
+
+def ingested(spark: SparkSession, out_root: str, dataset: str) -> DataFrame:
+    """Good rows of one feed appended so far."""
+    return spark.read.parquet(f"{out_root}/{dataset if dataset != feeds.RATINGS else GOOD}")
