@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.sources.workspace import checkpoint
 from reelrank.operators.similarity import (
     BLOCK_ROWS,
     DENSE,
@@ -48,9 +49,9 @@ def approximate_cosine_neighbours(
     seed: int = SEED,
 ) -> DataFrame:
     """Top-``k`` cosine neighbours found within shared k-means cells: (id, rank, neighbor, similarity)."""
-    prepared = _prepare_dense(vectors, id_col, vec_col).checkpoint()
+    prepared = checkpoint(_prepare_dense(vectors, id_col, vec_col))
     distinct, members = _distinct_vectors(prepared, ["vec", "dim"], k + 1)
-    unit = distinct.checkpoint().withColumn(
+    unit = checkpoint(distinct).withColumn(
         "unit", F.transform("vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)))
     )
     dims = [r["dim"] for r in unit.select("dim").distinct().collect()]
@@ -67,7 +68,7 @@ def approximate_cosine_neighbours(
     filed = parts[0]
     for p in parts[1:]:
         filed = filed.unionByName(p)
-    filed = filed.checkpoint()
+    filed = checkpoint(filed)
     cands = _blocked_candidates(filed, DENSE, ["dim", "cell"], k + 1, min_similarity, block_rows)
     return _expand(cands, members, k).withColumnRenamed("id", id_col)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.schemas import MOVIE_TEXT_COLUMNS, RATING_COLUMNS, TAG_COLUMNS
+from reelrank.sources.workspace import checkpoint
 
 # Largest number of distinct new rows whose keys are broadcast to find the ones
 # already stored. Above it the merge falls back to a shuffled anti join.
@@ -37,7 +38,7 @@ def new_rows(
     """
     cols = list(columns)
     # Counted and then used twice: checkpointing keeps the feed from being parsed again.
-    fresh = incoming.select(*cols).distinct().checkpoint()
+    fresh = checkpoint(incoming.select(*cols).distinct())
     n_fresh = fresh.count()
     history = stored.select(*cols)
     if prune_on is not None and prune_on in cols:

@@ -8,6 +8,7 @@ from reelrank.operators import realtime
 from reelrank.plans import inputs
 from reelrank.plans.feeds import parse_rating_lines
 from reelrank.plans.similarity import content_similar_movies
+from reelrank.sources.workspace import checkpoint
 
 
 def recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def _inputs(spark: SparkSession, data_dir: str):
     ratings, _ = _active_history(spark, data_dir)
     recent = realtime.recent_ratings(ratings, k=10)
     # Used twice below; checkpointing keeps the similarity search from running twice.
-    neighbours = content_similar_movies(spark, data_dir).checkpoint()
+    neighbours = checkpoint(content_similar_movies(spark, data_dir))
     return ratings, recent, neighbours
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.operators import catalog, export
 from reelrank.plans import inputs, jobs
-from reelrank.plans.workspace import fresh_folder
+from reelrank.sources.workspace import fresh_folder
 from reelrank.sources.snapshots import TableStore
 from reelrank.sql import register_rating_views
 

@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .appName("reelrank")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        # Remove checkpoint files once nothing refers to them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)

@@ -28,3 +28,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A folder name no earlier run used; nothing is created until a job writes."""
     return f"{shared_root(spark)}/reelrank/{label}-{new_version()}"
+
+
+def checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a result feeds an action and further work, so the work before
+    it is not repeated and a lost executor does not send recovery back to the
+    start of the plan.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()

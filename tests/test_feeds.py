@@ -112,7 +112,7 @@ def test_merge_compares_nulls_as_equal(spark):
 
 def test_merge_jobs_append_and_rerun(spark, sf0001):
     from reelrank.plans import jobs
-    from reelrank.plans.workspace import fresh_folder
+    from reelrank.sources.workspace import fresh_folder
     from reelrank.sources.snapshots import TableStore
     from reelrank.sources.tables import table_path
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.plans import inputs, jobs
 from reelrank.plans import storage as plans
-from reelrank.plans.workspace import fresh_folder
+from reelrank.sources.workspace import fresh_folder
 from reelrank.sources.snapshots import TableStore
 from reelrank.sources.tables import SchemaMismatch, conform
 
