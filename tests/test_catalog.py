@@ -27,6 +27,7 @@ def test_matches_sql(spark, data_root, sf, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
+# Made-up catalogue records for the test.
 MOVIES = [
     (1, " Far Orbit (1999) ", "A crew drifts", "101 minutes", "May 2, 2000", "1999", "English", "Action|Sci-Fi", "Ana Roe|Bo Lin", "Cy Dahl"),
     (2, "Tap Riot (2001)", "", "95 minutes", "June 9, 2002", "2001", "English", "Action|Musical", "Bo Lin", "Di Park"),

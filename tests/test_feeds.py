@@ -25,6 +25,7 @@ def _lines(spark, lines):
 
 
 def test_rating_line_cases(spark):
+    # Made-up lines for the test, corrupted on purpose.
     lines = [
         "1,2,4.0,10",            # good
         "1,2,4.0,10,extra",      # surplus field ignored
@@ -50,6 +51,7 @@ def test_rating_line_cases(spark):
 
 
 def test_tag_and_movie_line_cases(spark):
+    # Made-up tag and movie lines for the test, several malformed on purpose.
     tags = feeds.classify_tags(_lines(spark, ["1,2,,10", "1,2,a,b,10", "1,2, Funny ,10", "1,2,x"])).orderBy("line_no").collect()
     assert [r.reason for r in tags] == [None, "value", None, "fields"]
     assert tags[0].tag == "" and tags[2].tag == "Funny"

@@ -30,6 +30,7 @@ def expected_rating(line):
     return None, (uid, mid, score, ts)
 
 
+# Generated, made-up field values, many of them malformed on purpose.
 field = st.one_of(
     st.integers(-(2**64), 2**64).map(str),
     st.sampled_from(["4.0", ".5", "4e0", "4.", "-1", "+7", "four", "", " 3 ", "\t9\r", "1e", "﻿1", "NaN"]),
