@@ -83,3 +83,16 @@ def test_results_ignore_session_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert utc == other
+
+
+def test_statistics_plans_stay_in_the_jvm(spark, sf0001):
+    from reelrank.operators import catalog
+    from reelrank.plans import inputs, jobs
+
+    ratings, movies = inputs.ratings(spark, sf0001), inputs.movies(spark, sf0001)
+    tables = jobs.statistics_tables(stats.rating_rollup(ratings), movies)
+    for df in list(tables.values()) + [stats.monthly_rating_counts(ratings), catalog.canonical_movies(movies)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
+            assert node not in plan
+

@@ -175,3 +175,8 @@ def test_load_can_refuse_bad_lines(spark, sf0001):
     with pytest.raises(jobs.BadLines):
         jobs.run_load(spark, store, *feeds, on_error="fail")
     assert not store.exists(jobs.RATINGS)
+
+
+def test_search_export_twice_changes_nothing(spark, sf0001):
+    first = rows(plans.search_documents(spark, sf0001))
+    assert rows(plans.search_documents(spark, sf0001)) == first
