@@ -68,12 +68,11 @@ DAY = 86400
 
 def _days_touched(fresh: DataFrame, column: str):
     """A filter keeping only rows whose ``column`` (epoch seconds) falls on a day ``fresh`` touches."""
-    days_df = fresh.select(F.floor(F.col(column) / DAY).alias("d")).distinct()
-    n_days = days_df.count()
-    if n_days > MAX_PRUNE_DAYS:
+    found = [r["d"] for r in fresh.select(F.floor(F.col(column) / DAY).alias("d")).distinct().limit(MAX_PRUNE_DAYS + 1).collect()]
+    if len(found) > MAX_PRUNE_DAYS:
         return F.lit(True)
-    days = sorted(r["d"] for r in days_df.collect() if r["d"] is not None)
-    has_null = n_days > len(days)
+    days = sorted(d for d in found if d is not None)
+    has_null = len(found) > len(days)
     ranges = _ranges(days, MAX_PRUNE_RANGES)
     keep = F.lit(False)
     for lo, hi in ranges:

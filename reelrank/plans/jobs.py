@@ -243,7 +243,9 @@ def _append_feed(spark, store, table, dataset, lines, schema) -> DataFrame:
     checked = _check_feeds(store, {dataset: lines})
     stored = store.read(table, schema)
     new = merge.new_rows(stored, feeds.good_rows(checked[dataset], dataset), schema.fieldNames())
-    staged = store.stage_many({table: new, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY)
+    staged = store.stage_many(
+        {table: new, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY, range_partition=False
+    )
     store.commit({table: store.segments(table) + [staged[table]], QUARANTINE: [staged[QUARANTINE]]})
     return store.read(table, schema)
 

@@ -73,16 +73,21 @@ class TableStore:
         cluster_by: str | None = None,
         fmt: str = "parquet",
         max_records_per_file: int | None = None,
+        range_partition: bool = True,
     ) -> str:
         """Write ``df`` as a new segment of ``name``; invisible until committed.
 
         With ``cluster_by`` rows are range-partitioned and sorted on that key, so
         each file covers a narrow key range and Parquet min/max statistics let a
-        lookup by that key skip the other files.
+        lookup by that key skip the other files. A small appended segment can
+        skip the range partitioning (and its sampling pass) with
+        ``range_partition=False``: sorted files still let row groups be skipped.
         """
         segment = segment or new_version()
         if cluster_by is not None:
-            df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
+            if range_partition:
+                df = df.repartitionByRange(cluster_by)
+            df = df.sortWithinPartitions(cluster_by)
         writer = df.write.mode("errorifexists").format(fmt)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -95,6 +100,7 @@ class TableStore:
         cluster_by: dict[str, str] | None = None,
         formats: dict[str, str] | None = None,
         parallelism: int = 4,
+        range_partition: bool = True,
     ) -> dict[str, str]:
         """Stage independent tables as concurrent Spark jobs; returns their segment ids.
 
@@ -104,7 +110,11 @@ class TableStore:
         def one(item):
             name, df = item
             return name, self.stage(
-                name, df, cluster_by=(cluster_by or {}).get(name), fmt=(formats or {}).get(name, "parquet")
+                name,
+                df,
+                cluster_by=(cluster_by or {}).get(name),
+                fmt=(formats or {}).get(name, "parquet"),
+                range_partition=range_partition,
             )
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
