@@ -173,6 +173,18 @@ class TableStore:
         self.commit({name: [seg] for name, seg in staged.items()}, formats)
         return {name: self.segment_path(name, seg) for name, seg in staged.items()}
 
+    def compact(self, name: str, cluster_by: str | None = None, schema: T.StructType | None = None) -> str:
+        """Rewrite all segments of ``name`` as one segment, clustered by ``cluster_by``.
+
+        Daily appends leave one small segment per run; compacting now and then
+        keeps scans to a few large, key-ordered files. The rewrite is one
+        commit, so readers see either the old segments or the new one.
+        """
+        fmt = self.manifest().get(name, ([], "parquet"))[1]
+        segment = self.stage(name, self.read(name, schema), cluster_by=cluster_by, fmt=fmt)
+        self.commit({name: [segment]}, formats={name: fmt})
+        return segment
+
     def segments(self, name: str) -> list[str]:
         entry = self.manifest().get(name)
         return list(entry[0]) if entry else []

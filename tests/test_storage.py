@@ -180,3 +180,16 @@ def test_load_can_refuse_bad_lines(spark, sf0001):
 def test_search_export_twice_changes_nothing(spark, sf0001):
     first = rows(plans.search_documents(spark, sf0001))
     assert rows(plans.search_documents(spark, sf0001)) == first
+
+
+def test_compact_keeps_rows_in_one_segment(spark, sf0001):
+    store = TableStore(spark, fresh_folder(spark, "test"), new=True)
+    ratings = inputs.ratings(spark, sf0001)
+    store.replace({"ratings": ratings.limit(100)})
+    extra = store.stage("ratings", ratings)
+    store.commit({"ratings": store.segments("ratings") + [extra]})
+    before = rows(store.read("ratings"))
+    store.compact("ratings", cluster_by="mid", schema=schemas.RATING)
+    assert len(store.segments("ratings")) == 1
+    assert rows(store.read("ratings")) == before
+    assert TableStore(spark, store.root).segments("ratings") == store.segments("ratings")
