@@ -25,6 +25,8 @@ def _active_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def _inputs(spark: SparkSession, data_dir: str):
     ratings, _ = _active_history(spark, data_dir)
+    # Read for the recent lists and again for the seen check: materialised once.
+    ratings = checkpoint(ratings)
     recent = realtime.recent_ratings(ratings, k=10)
     # Used twice below; checkpointing keeps the similarity search from running twice.
     neighbours = checkpoint(content_similar_movies(spark, data_dir))
