@@ -37,7 +37,7 @@ def test_rating_line_cases(spark):
         "uid,mid,score,timestamp",
         "",
         "   ",
-        "﻿1,2,4.0,10",       # byte-order mark
+        "\ufeff1,2,4.0,10",       # byte-order mark
         "1,2,four,10",
         "1,2,,10",
         "1,2,4.0,99999999999999999999",

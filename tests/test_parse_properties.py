@@ -33,7 +33,7 @@ def expected_rating(line):
 # Generated, made-up field values, many of them malformed on purpose.
 field = st.one_of(
     st.integers(-(2**64), 2**64).map(str),
-    st.sampled_from(["4.0", ".5", "4e0", "4.", "-1", "+7", "four", "", " 3 ", "\t9\r", "1e", "﻿1", "NaN"]),
+    st.sampled_from(["4.0", ".5", "4e0", "4.", "-1", "+7", "four", "", " 3 ", "\t9\r", "1e", "\ufeff1", "NaN"]),
     st.text(alphabet="0123456789 .e-+x\t", max_size=6),
 )
 line = st.one_of(

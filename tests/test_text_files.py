@@ -90,3 +90,18 @@ def test_text_stream_matches_batch_read(spark, sf0001, scratch):
     want = parse_ratings(read_lines(spark, src, root=src)).select("file", "line_no", "uid", "mid", "score", "timestamp")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.count() > 0
+
+
+def test_load_movies_and_tags_equal_parsed_feeds(spark, sf0001, scratch):
+    from reelrank.operators.feeds import parse_movies, parse_tags
+    from reelrank.sources.text_files import load_movies, load_tags
+
+    for table, folder, load, parse in (
+        (inputs.MOVIE_FEED, "movies", load_movies, parse_movies),
+        (inputs.TAG_FEED, "tags", load_tags, parse_tags),
+    ):
+        feed = inputs.feed(spark, sf0001, table)
+        _write_files(feed.collect(), scratch)
+        got = load(spark, f"{scratch}/{folder}", root=scratch).drop("received_at")
+        want = parse(feed.withColumn("line", F.regexp_replace("line", "^\\x{FEFF}", ""))).drop("received_at")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
