@@ -51,3 +51,31 @@ def test_rating_parser_matches_rules(spark, lines):
            for r in feeds.classify_ratings(df).collect()}
     for i, text in enumerate(lines):
         assert got[i + 1] == expected_rating(text), text
+
+
+def expected_tag(line):
+    if line.strip(CONTROL) == "":
+        return "blank", None
+    f = line.split(",")
+    if len(f) < 4:
+        return "fields", None
+    t = [x.strip(CONTROL) for x in f[:4]]
+
+    def as_int(x):
+        return int(x) if INTEGER.fullmatch(x) and -(2**63) <= int(x) < 2**63 else None
+
+    uid, mid, ts = as_int(t[0]), as_int(t[1]), as_int(t[3])
+    if None in (uid, mid, ts):
+        return "value", None
+    return None, (uid, mid, t[2], ts)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(line, min_size=1, max_size=60))
+def test_tag_parser_matches_rules(spark, lines):
+    rows = [("f", i + 1, text, None) for i, text in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string, received_at timestamp_ntz")
+    got = {r.line_no: (r.reason, None if r.reason else (r.uid, r.mid, r.tag, r.timestamp))
+           for r in feeds.classify_tags(df).collect()}
+    for i, text in enumerate(lines):
+        assert got[i + 1] == expected_tag(text), text
