@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from itertools import accumulate, chain, pairwise
 
@@ -20,6 +21,12 @@ from pyspark.sql import functions as F
 
 # How texts are split before encoding, as the rank files require.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same split for texts without characters from U+0250 on, spelled out for Python's faster matcher.
+LETTER, NUMBER, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+LATIN_PATTERN = (
+    f"'(?:s|t|re|ve|m|ll|d)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
+    f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
 RANKS = "byte_bpe_multi_50k.tiktoken"
 # First of the 256 letters that stand for bytes: no space, control or combining mark among them.
 LETTERS = 0x4E00
@@ -78,7 +85,9 @@ class ByteBpe:
         import sentencepiece
 
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
-        self.split = regex.compile(PATTERN).findall
+        self.split_any = regex.compile(PATTERN).findall
+        self.split_latin = re.compile(LATIN_PATTERN).findall
+        self.beyond_latin = re.compile("[^\x00-ɏ]").search
         order = sorted(ranks.items(), key=lambda x: x[1])
         self.ids = np.array([0, *(r for _, r in order)], np.uint32)
         # A pre-token that is an entry itself is one id, however merges would go.
@@ -99,7 +108,7 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [self.split(t) for t in texts]
+        split = [self.split_any(t) if self.beyond_latin(t) else self.split_latin(t) for t in texts]
         known = self.cache
         new = list(set(chain.from_iterable(split)).difference(known))
         if new:

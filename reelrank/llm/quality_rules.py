@@ -95,32 +95,47 @@ def fit(texts: list[str], labels: list[int]) -> HashedLogistic:
     return model.calibrate(np.concatenate([model.logits(f) for f, _ in rest]), np.concatenate([y for _, y in rest]))
 
 
-def judge(documents: DataFrame, model: HashedLogistic, text: str = "text") -> DataFrame:
-    """Add the rule columns to every row; existing columns of the same names are replaced.
+def verdicts(texts: Texts, model: HashedLogistic, hasher: SpanHasher) -> list[np.ndarray]:
+    """The rule columns of each text, in the order of ``COLUMNS``."""
+    counts = text_counts(texts, hasher)
+    failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+    p = model.probability(_features(texts, hasher))
+    return [*counts.values(), failed, p, ~failed & (p >= MIN_PROBABILITY)]
+
+
+def judge(documents: DataFrame, model: HashedLogistic, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key and the rule columns) of every row.
 
     A null text counts as an empty one: no words, so the base rules reject it.
     """
-    names = [c.strip().split()[0] for c in COLUMNS.split(",")]
-    kept = documents.drop(*names) if text not in names else documents
-    place = kept.columns.index(text)
+    names = [c.split()[0] for c in COLUMNS.split(", ")]
+    types = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.bool_()]
 
     def run(batches):
         hasher = SpanHasher()
         for batch in batches:
-            parts = []
-            for _, piece in Texts.of(batch.column(place)).pieces():
-                c = text_counts(piece, hasher)
-                failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEAT_PERCENT * c["n_words"])
-                p = model.probability(_features(piece, hasher))
-                parts.append([*c.values(), failed, p, ~failed & (p >= MIN_PROBABILITY)])
+            parts = [verdicts(piece, model, hasher) for _, piece in Texts.of(batch.column(1)).pieces()]
             columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * len(names)
-            types = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *(pa.array(c).cast(t) for c, t in zip(columns, types))], [*batch.schema.names, *names]
+                [batch.column(0), *(pa.array(c).cast(t) for c, t in zip(columns, types))], ["id", *names]
             )
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.mapInArrow(run, f"{schema}, {COLUMNS}")
+    kind = documents.schema[key].dataType.simpleString()
+    return documents.select(F.col(key), F.col(text)).mapInArrow(run, f"id {kind}, {COLUMNS}").withColumnRenamed("id", key)
+
+
+def keep_good(documents: DataFrame, model: HashedLogistic, text: str = "text") -> DataFrame:
+    """The rows that the rules keep, as they are."""
+    place = documents.columns.index(text)
+
+    def run(batches):
+        hasher = SpanHasher()
+        for batch in batches:
+            parts = [verdicts(piece, model, hasher)[-1] for _, piece in Texts.of(batch.column(place)).pieces()]
+            if parts:
+                yield batch.filter(pa.array(np.concatenate(parts)))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def learn(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS // 2, longest: int = FIT_LONGEST) -> HashedLogistic:

@@ -326,4 +326,4 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
         .select(F.col(key).alias("copy"))
         .distinct()
     )
-    return documents.join(copies, F.col(key).eqNullSafe(F.col("copy")), "left_anti")
+    return documents.join(copies, documents[key].eqNullSafe(copies["copy"]), "left_anti")
