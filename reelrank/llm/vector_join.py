@@ -23,8 +23,9 @@ from reelrank.llm.components import connected_components
 from reelrank.sources.workspace import checkpoint
 
 MIN_COSINE = 0.95
-# Vectors that a task holds at a time, and the most pivots.
+# Vectors that a task holds at a time, vectors compared with them at once, and the most pivots.
 SLICE = 8_192
+BLOCK = 1_024
 MOST_PIVOTS = 256
 # Products in single precision this near to the threshold are computed again in double precision.
 MARGIN = 1e-4
@@ -101,69 +102,82 @@ def _near(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.n
     return i[good], j[good]
 
 
+class _Slice:
+    """A slice's own vectors: how much each is linked, and which of them links tie together."""
+
+    def __init__(self, parts: list, cosine: float):
+        self.nodes, self.weights, self.units = (np.concatenate(x) for x in zip(*parts))
+        self.cosine = cosine
+        self.links = np.zeros(len(self.nodes), np.int64)
+        self.root = np.arange(len(self.nodes))
+        for a in range(0, len(self.nodes), BLOCK):
+            i, j = _near(self.units[a : a + BLOCK], self.units, cosine)
+            i += a
+            i, j = i[i != j], j[i != j]
+            self.links += np.bincount(i, self.weights[j], len(self.links)).astype(np.int64)
+            self._tie(i, j)
+
+    def _tie(self, i: np.ndarray, j: np.ndarray) -> None:
+        """Give own vectors ``i`` and ``j`` of each pair, and all tied to them, one root."""
+        a, b = self.root[i], self.root[j]
+        while (apart := a != b).any():
+            a, b = a[apart], b[apart]
+            parent = np.arange(len(self.root))
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            self.root, a, b = parent[self.root], parent[a], parent[b]
+
+    def meet(self, nodes: np.ndarray, weights: np.ndarray, units: np.ndarray):
+        """Join visiting vectors with the own ones; yields the visitors' (node, links, hub)."""
+        for a in range(0, len(nodes), BLOCK):
+            i, j = _near(units[a : a + BLOCK], self.units, self.cosine)
+            if len(i):
+                at, first, count = np.unique(i, return_index=True, return_counts=True)
+                self._tie(np.repeat(j[first], count), j)
+                self.links += np.bincount(j, weights[a + i], len(self.links)).astype(np.int64)
+                yield nodes[a + at], np.bincount(i, self.weights[j])[at].astype(np.int64), self.nodes[j[first]]
+
+    def result(self):
+        at = self.links > 0
+        return self.nodes[at], self.links[at], self.nodes[self.root[at]]
+
+
 def _join_slices(cosine: float):
     """Links between each slice's own vectors and those that visit it.
 
     Rows come sorted by slice, own vectors first. Only those are held; visitors
     pass by in blocks. Yields (node, links, hub): the weight of the links found
-    here, and a node linked with this one, the smallest found.
+    here, and a node in the same group. These edges tie together whatever the
+    links do.
     """
 
     def run(batches):
-        current, own, nodes, weights = None, [], None, None
-
-        def out(node, links, hub):
-            return pa.RecordBatch.from_arrays([pa.array(node), pa.array(links), pa.array(hub)], ["node", "links", "hub"])
-
-        def settle():
-            """All own vectors are there: join them with one another."""
-            nonlocal own, nodes, weights
-            nodes, weights, own = (np.concatenate(x) for x in zip(*own))
-            yield from match(nodes, weights, own, True)
-
-        def match(other, other_weights, x, same=False):
-            for a in range(0, len(x), 1024):
-                i, j = _near(x[a : a + 1024], own, cosine)
-                i += a
-                if same:
-                    i, j = i[i != j], j[i != j]
-                if len(i) == 0:
-                    continue
-                links = np.bincount(i, weights[j], len(x)).astype(np.int64)
-                hub = other.copy()
-                np.minimum.at(hub, i, nodes[j])
-                at = np.unique(i)
-                yield out(other[at], links[at], hub[at])
-                if not same:
-                    links = np.bincount(j, other_weights[i], len(own)).astype(np.int64)
-                    hub = nodes.copy()
-                    np.minimum.at(hub, j, other[i])
-                    at = np.unique(j)
-                    yield out(nodes[at], links[at], hub[at])
+        current, held, own = None, [], None
+
+        def out(columns):
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "links", "hub"])
 
         for batch in batches:
-            cells = batch.column("slice").to_numpy()
+            slices = batch.column("slice").to_numpy()
             visits = batch.column("visits").to_numpy()
-            cuts = np.flatnonzero((np.diff(cells) != 0) | (np.diff(visits) != 0)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(cells)]):
+            cuts = np.flatnonzero((np.diff(slices) != 0) | (np.diff(visits) != 0)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(slices)]):
                 if a == b:
                     continue
                 part = batch.slice(a, b - a)
                 rows = part.column("node").to_numpy(), part.column("weight").to_numpy(), _stack(part.column("unit"))
-                if cells[a] != current:
-                    if isinstance(own, list) and own:
-                        yield from settle()
-                    current, own = cells[a], []
+                if slices[a] != current:
+                    if held:
+                        yield out((own or _Slice(held, cosine)).result())
+                    current, held, own = slices[a], [], None
                 if visits[a] == 0:
-                    own.append(rows)
-                    continue
-                if isinstance(own, list):
-                    if not own:
-                        continue
-                    yield from settle()
-                yield from match(*rows)
-        if isinstance(own, list) and own:
-            yield from settle()
+                    held.append(rows)
+                elif held:
+                    own = own or _Slice(held, cosine)
+                    yield from map(out, own.meet(*rows))
+        if held:
+            yield out((own or _Slice(held, cosine)).result())
 
     return run
 
