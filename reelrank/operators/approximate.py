@@ -23,6 +23,7 @@ from reelrank.sources.workspace import checkpoint
 from reelrank.operators.similarity import (
     BLOCK_ROWS,
     DENSE,
+    _CANDIDATES,
     _blocked_candidates,
     _distinct_vectors,
     _expand,
@@ -55,16 +56,22 @@ def approximate_cosine_neighbours(
         "unit", F.transform("vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)))
     )
     dims = [r["dim"] for r in unit.select("dim").distinct().collect()]
+    if not dims:
+        return _expand(vectors.sparkSession.createDataFrame([], _CANDIDATES), members, k).withColumnRenamed("id", id_col)
     parts = []
     for dim in dims:
         part = unit.where(F.col("dim") == dim)
-        n = part.count()
+        n = part.select("unit").distinct().count()
         n_cells = min(cells or _cells(n), n)
-        model = KMeans(k=n_cells, seed=seed, featuresCol="features", maxIter=20).fit(
-            part.select(array_to_vector("unit").alias("features"))
-        )
-        centres = np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-        parts.append(_file_under_cells(part, centres, min(probes, n_cells)))
+        if n_cells <= probes:
+            # Every vector would be filed under every cell: one cell does the same.
+            centres = np.zeros((1, dim))
+        else:
+            model = KMeans(k=n_cells, seed=seed, featuresCol="features", maxIter=20).fit(
+                part.select(array_to_vector("unit").alias("features"))
+            )
+            centres = np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+        parts.append(_file_under_cells(part, centres, min(probes, len(centres))))
     filed = parts[0]
     for p in parts[1:]:
         filed = filed.unionByName(p)
@@ -85,7 +92,8 @@ def _file_under_cells(part: DataFrame, centres: np.ndarray, probes: int) -> Data
             if pdf.empty:
                 continue
             units = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["unit"]])
-            dist = ((units[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+            # Squared distances less the unit vector's own length, which all cells share.
+            dist = (centres**2).sum(axis=1) - 2 * units @ centres.T
             best = np.argsort(dist, axis=1)[:, :probes]
             rows = pdf[keep].loc[pdf.index.repeat(probes)].reset_index(drop=True)
             rows["cell"] = best.reshape(-1).astype(np.int32)

@@ -20,7 +20,6 @@ def new_rows(
     incoming: DataFrame,
     columns: Sequence[str],
     broadcast_limit: int = BROADCAST_NEW_ROWS_LIMIT,
-    prune_on: str | None = "timestamp",
 ) -> DataFrame:
     """Each distinct incoming row that is not stored yet.
 
@@ -29,20 +28,12 @@ def new_rows(
     day of lines against a history many orders larger: when its distinct rows
     are few enough (counted, not assumed), they are broadcast to pick out the
     already-stored ones with one scan of the history and no shuffle of it.
-
-    A stored row can only equal an incoming one with the same ``prune_on``
-    value, so the history is first narrowed to the days the incoming rows
-    touch. The filter reaches the Parquet scan, whose row-group statistics
-    skip everything outside those days when the history is stored in time
-    order, as a log of arriving ratings mostly is.
     """
     cols = list(columns)
     # Counted and then used twice: checkpointing keeps the feed from being parsed again.
     fresh = checkpoint(incoming.select(*cols).distinct())
     n_fresh = fresh.count()
     history = stored.select(*cols)
-    if prune_on is not None and prune_on in cols:
-        history = history.where(_days_touched(fresh, prune_on))
     if n_fresh <= broadcast_limit:
         small = F.broadcast(fresh)
         already = history.join(small, _same(history, small, cols), "left_semi").distinct()
@@ -59,43 +50,6 @@ def _same(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     return cond
 
 
-# Most day ranges pushed to the scan; nearer ranges are joined above it.
-MAX_PRUNE_RANGES = 64
-# Above this many distinct days the scan is not narrowed at all.
-MAX_PRUNE_DAYS = 100_000
-DAY = 86400
-
-
-def _days_touched(fresh: DataFrame, column: str):
-    """A filter keeping only rows whose ``column`` (epoch seconds) falls on a day ``fresh`` touches."""
-    found = [r["d"] for r in fresh.select(F.floor(F.col(column) / DAY).alias("d")).distinct().limit(MAX_PRUNE_DAYS + 1).collect()]
-    if len(found) > MAX_PRUNE_DAYS:
-        return F.lit(True)
-    days = sorted(d for d in found if d is not None)
-    has_null = len(found) > len(days)
-    ranges = _ranges(days, MAX_PRUNE_RANGES)
-    keep = F.lit(False)
-    for lo, hi in ranges:
-        keep = keep | F.col(column).between(lo * DAY, (hi + 1) * DAY - 1)
-    return keep | F.col(column).isNull() if has_null else keep
-
-
-def _ranges(days: list[int], limit: int) -> list[tuple[int, int]]:
-    """Runs of consecutive days, the closest runs joined until at most ``limit`` remain."""
-    runs: list[list[int]] = []
-    for d in days:
-        if runs and d == runs[-1][1] + 1:
-            runs[-1][1] = d
-        else:
-            runs.append([d, d])
-    while len(runs) > limit:
-        gaps = sorted(range(len(runs) - 1), key=lambda i: runs[i + 1][0] - runs[i][1])
-        i = gaps[0]
-        runs[i][1] = runs[i + 1][1]
-        del runs[i + 1]
-    return [(lo, hi) for lo, hi in runs]
-
-
 def append_new_rows(
     stored: DataFrame,
     incoming: DataFrame,

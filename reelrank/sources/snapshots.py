@@ -79,14 +79,15 @@ class TableStore:
 
         With ``cluster_by`` rows are range-partitioned and sorted on that key, so
         each file covers a narrow key range and Parquet min/max statistics let a
-        lookup by that key skip the other files. A small appended segment can
+        lookup by that key skip the other files. A hash of the row splits the
+        ranges further, so that a key with very many rows gets several files. A small appended segment can
         skip the range partitioning (and its sampling pass) with
         ``range_partition=False``: sorted files still let row groups be skipped.
         """
         segment = segment or new_version()
         if cluster_by is not None:
             if range_partition:
-                df = df.repartitionByRange(cluster_by)
+                df = df.repartitionByRange(F.col(cluster_by), F.xxhash64(*df.columns))
             df = df.sortWithinPartitions(cluster_by)
         writer = df.write.mode("errorifexists").format(fmt)
         if max_records_per_file:

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# UTC month of epoch seconds as 'yyyyMM': whole days since 1970-01-01 through
-# date_from_unix_date, which reads no time zone, so the session zone never
-# moves a rating into another month.
-YEAR_MONTH_FUNCTION = """
+# UTC month of epoch seconds as 'yyyyMM', the same as functions.time.year_month:
+# whole days, reduced by 400-year cycles of 146097 days, become a date without
+# reading a time zone, so the session zone never moves a rating into another month.
+_DAY = "(epoch_seconds div 86400 - CAST(epoch_seconds % 86400 < 0 AS INT))"
+_DATE = f"date_from_unix_date(CAST(pmod({_DAY}, 146097) AS INT))"
+_MONTH = f"((year({_DATE}) + floor({_DAY} / 146097) * 400) * 100 + month({_DATE}))"
+YEAR_MONTH_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION year_month(epoch_seconds BIGINT)
 RETURNS STRING
 RETURN CASE
-  WHEN ym IS NULL THEN NULL
-  WHEN ym >= 100000 THEN CAST(ym AS STRING)
-  ELSE lpad(CAST(ym AS STRING), 6, '0') END
-""".replace(
-    "ym",
-    "(year(date_from_unix_date(try_cast(floor(epoch_seconds / 86400) AS INT))) * 100"
-    " + month(date_from_unix_date(try_cast(floor(epoch_seconds / 86400) AS INT))))",
-)
+  WHEN {_MONTH} IS NULL THEN NULL
+  WHEN {_MONTH} >= 100000 THEN CAST({_MONTH} AS STRING)
+  ELSE lpad(CAST({_MONTH} AS STRING), 6, '0') END
+"""
 
 
 def register_year_month(spark: SparkSession) -> None:

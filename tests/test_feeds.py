@@ -128,19 +128,12 @@ def test_merge_jobs_append_and_rerun(spark, sf0001):
     assert store.read(jobs.QUARANTINE).count() == plans.bad_lines(spark, sf0001).where("dataset = 'ratings'").count()
 
 
-def test_day_ranges_are_joined_to_a_limit():
-    assert merge._ranges([1, 2, 3, 7, 8, 20], 10) == [(1, 3), (7, 8), (20, 20)]
-    assert merge._ranges([1, 2, 3, 7, 8, 20], 2) == [(1, 8), (20, 20)]
-    assert merge._ranges([], 3) == []
-
-
-def test_merge_prunes_history_by_day(spark, sf0001):
-    from reelrank.plans import inputs
-
-    stored = inputs.ratings(spark, sf0001)
-    incoming = plans.parse_rating_lines(spark, sf0001).select("uid", "mid", "score", "timestamp")
-    pruned = merge.new_rows(stored, incoming, ["uid", "mid", "score", "timestamp"])
-    full = merge.new_rows(stored, incoming, ["uid", "mid", "score", "timestamp"], prune_on=None)
-    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "Or(" in plan or "GreaterThanOrEqual(timestamp" in plan
+@pytest.mark.parametrize("limit", [0, 100])
+def test_merge_of_extreme_timestamps_twice(spark, limit):
+    columns = "uid bigint, mid bigint, score double, timestamp bigint"
+    rows = [(1, 1, 3.0, 2**63 - 1), (1, 2, 3.0, -(2**63)), (1, 3, 3.0, None)]
+    stored = spark.createDataFrame([(9, 9, 1.0, 5)], columns)
+    incoming = spark.createDataFrame(rows * 2, columns)
+    once = merge.append_new_rows(stored, incoming, ["uid", "mid", "score", "timestamp"], limit)
+    twice = merge.append_new_rows(once, incoming, ["uid", "mid", "score", "timestamp"], limit)
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted([(9, 9, 1.0, 5), *rows], key=str)

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 
@@ -118,3 +119,21 @@ def test_approximate_reports_true_cosine(spark):
     for r in approximate_cosine_neighbours(v, k=5, cells=3, probes=1).collect():
         assert 0 < r.similarity <= 1.0
 
+
+@pytest.mark.parametrize("slice_terms", [1, 7, 50, 1000])
+def test_sparse_cosines_do_not_depend_on_the_slice(slice_terms):
+    rng = np.random.default_rng(3)
+    dense = rng.random((12, 60)) * (rng.random((12, 60)) < 0.4)
+    dense[:, 0] = 1
+    rows = pd.DataFrame({"terms": [[f"t{i}" for i in np.flatnonzero(r)] for r in dense], "weights": [r[r > 0] for r in dense]})
+    left, right = np.arange(5), np.arange(5, 12)
+    unit = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    assert np.allclose(similarity._sparse_cosines(rows, left, right, slice_terms), unit[left] @ unit[right].T)
+
+
+def test_approximate_search_of_few_vectors(spark):
+    schema = "id bigint, vec array<double>"
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, None)]
+    found = approximate_cosine_neighbours(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 0.707107), (2, 1, 1, 0.707107)]
+    assert approximate_cosine_neighbours(spark.createDataFrame(rows[3:], schema)).collect() == []

@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
+from reelrank.functions.time import year_month
 from reelrank.operators import statistics as stats
 from reelrank.plans import statistics as plans
+from reelrank.sql import register_year_month
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -96,3 +99,11 @@ def test_statistics_plans_stay_in_the_jvm(spark, sf0001):
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
             assert node not in plan
 
+
+def test_every_timestamp_has_a_month(spark):
+    times = [0, -1, 951782400, 253402300800, 1_600_000_000_000_000, 2**63 - 1, -(2**63), None]
+    register_year_month(spark)
+    rows = spark.createDataFrame([(t,) for t in times], "t bigint").select("t", year_month("t").alias("m"), F.expr("year_month(t)").alias("q"))
+    found = {r.t: r.m for r in rows.collect() if r.m == r.q}
+    assert len(found) == len(times) and found[None] is None and None not in [found[t] for t in times[:-1]]
+    assert [found[t] for t in times[:4]] == ["197001", "196912", "200002", "1000001"]

@@ -193,3 +193,19 @@ def test_compact_keeps_rows_in_one_segment(spark, sf0001):
     assert len(store.segments("ratings")) == 1
     assert rows(store.read("ratings")) == before
     assert TableStore(spark, store.root).segments("ratings") == store.segments("ratings")
+
+
+def test_clustered_write_splits_a_hot_key(spark):
+    store = TableStore(spark, fresh_folder(spark, "hot-key"))
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("mid"), "id")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        store.replace({"ratings": rows}, cluster_by={"ratings": "mid"})
+    finally:
+        spark.conf.unset(merging)
+    stored = store.read("ratings").withColumn("file", F.input_file_name())
+    assert stored.where("mid = 7").select("file").distinct().count() > 1
+    files = stored.groupBy("file").agg(F.min("mid").alias("lo"), F.max("mid").alias("hi")).orderBy("lo", "hi").collect()
+    assert all(a.hi <= b.lo for a, b in zip(files, files[1:]))
+    assert stored.drop("file").exceptAll(rows).isEmpty() and stored.count() == rows.count()
