@@ -42,7 +42,8 @@ def sample(
         .where(F.length("text") <= longest)
         .join(F.broadcast(picked), "doc_id")
         .select("doc_id", "text", "label")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+        # Not the hash that rows were chosen by: it would put the rarer label last.
+        .orderBy(F.xxhash64(F.lit("order"), "doc_id"), "doc_id", "text")
         .limit(4 * rows)
         .collect()
     )
