@@ -10,7 +10,8 @@ Overlaps are counted separately in every fragment and summed:
    than the threshold is shared has no partner and is done.
 2. The remaining sets look for partners through their rarest n-grams: two sets
    that reach the threshold share one of the first ``n - ceil(t * n) + 1``.
-3. Overlaps of the pairs found are counted by fragment and summed per pair.
+3. Pairs whose sketches already rule a link out are dropped. Overlaps of the
+   others are counted by fragment and summed per pair.
 
 Equal sets count as one from the start. A large group of near copies is first
 tied together through a few of its members; afterwards only pairs from
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
@@ -252,16 +253,38 @@ def linked_sets(documents: DataFrame, text: str = "text", words: int = WORDS, pe
         found = _linked(_pairs(listed.where("component != largest").join(hub, "ngram"), "set_key", "hub"), sets, percent)
         links = checkpoint(found if links is None else links.union(found))
         groups = _relabel(groups, links)
-    # What is left: all pairs of sets from different groups. The largest group
-    # in a list is only ever met by members of the others.
-    listed = _lists(probes, groups)
-    one = listed.where("component != largest").toDF("ngram", "x", "n_x", "c_x", "largest").drop("largest")
-    other = listed.toDF("ngram", "y", "n_y", "c_y", "largest").drop("largest")
-    near = 100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y")
-    pairs = _pairs(one.join(other, "ngram").where((F.col("c_x") != F.col("c_y")) & near), "x", "y")
+    # What is left: all pairs of sets from different groups whose sketches allow
+    # a link. The largest group in a list is only ever met by members of the others.
+    listed = checkpoint(_lists(probes, groups).join(_sketches(sets), "set_key"))
+    one, other = (listed.select("ngram", *(F.col(c).alias(f"{side}_{c}") for c in listed.columns if c != "ngram")) for side in "xy")
+    met = one.where("x_component != x_largest").join(other, "ngram")
+    pairs = _pairs(met.where((F.col("x_component") != F.col("y_component")) & _may_link(percent)), "x_set_key", "y_set_key")
     return connected_components(links.union(_linked(pairs, sets, percent)))
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """(set_key, shared, bits_0, ...): how many n-grams a set shares, and one word of parities for each part.
+
+    An n-gram flips one bit of its part's word, so two sets' words differ in at
+    most as many bits as there are n-grams that only one of them has.
+    """
+    flip = F.expr("aggregate(ngrams, 0L, (word, g) -> word ^ shiftleft(1L, int(g & 63L)))")
+    words = sets.select("set_key", "part", F.size("ngrams").alias("own"), flip.alias("word"))
+    return words.groupBy("set_key").agg(
+        F.sum("own").alias("shared"),
+        *(F.coalesce(F.max(F.when(F.col("part") == p, F.col("word"))), F.lit(0)).alias(f"bits_{p}") for p in range(PARTS)),
+    )
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the overlap that two sketches leave possible reaches the threshold; never false for a link."""
+    apart = sum(F.bit_count(F.col(f"x_bits_{p}").bitwiseXOR(F.col(f"y_bits_{p}"))) for p in range(PARTS))
+    twice_overlap = F.col("x_shared") + F.col("y_shared") - apart
+    sizes = F.col("x_n") + F.col("y_n")
+    near = 100 * F.least("x_n", "y_n") >= percent * F.greatest("x_n", "y_n")
+    return near & ((100 + percent) * twice_overlap >= 2 * percent * sizes)
+
+
 def _lists(probes: DataFrame, groups: DataFrame) -> DataFrame:
     """(ngram, set_key, n, component, largest) of the n-grams that sets of several groups look for."""
     listed = probes.join(groups, "set_key").select("ngram", "set_key", "n", "component")
