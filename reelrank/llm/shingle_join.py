@@ -36,9 +36,9 @@ MIN_PERCENT = 75
 FLUSH_NGRAMS = 3_000_000
 # A set's n-grams are kept in this many parts, over which overlaps are summed.
 PARTS = 8
-# How many members of the largest group in an n-gram's list the others are
-# compared with, round by round, before all remaining pairs are.
-HUBS = (1, 32)
+# With how many sets the members of a large group are compared, before all
+# remaining pairs of different groups are.
+HUBS = 32
 
 
 def _set_key(ngrams: np.ndarray) -> np.int64:
@@ -240,19 +240,14 @@ def linked_sets(documents: DataFrame, text: str = "text", words: int = WORDS, pe
         )
     )
     probes = checkpoint(sets.select("set_key", "n", F.explode("probes").alias("ngram")))
-    groups = probes.select("set_key").distinct().withColumn("component", F.col("set_key"))
-    links = None
-    for hubs in HUBS:
-        # Members of the smaller groups in an n-gram's list meet a few of the largest.
-        listed = _lists(probes, groups)
-        slot = F.pmod("ngram", F.lit(hubs))
-        hub = (
-            listed.where("component = largest").groupBy("ngram")
-            .agg(F.min_by("set_key", F.xxhash64(slot, "set_key")).alias("hub"))
-        )
-        found = _linked(_pairs(listed.where("component != largest").join(hub, "ngram"), "set_key", "hub"), sets, percent)
-        links = checkpoint(found if links is None else links.union(found))
-        groups = _relabel(groups, links)
+    alone = probes.select("set_key").distinct().withColumn("component", F.col("set_key"))
+    # The sets in an n-gram's list meet one of them, the same in many lists.
+    listed = _lists(probes, alone)
+    slot = F.pmod("ngram", F.lit(HUBS))
+    hub = listed.groupBy("ngram").agg(F.min_by("set_key", F.xxhash64(slot, "set_key")).alias("hub"))
+    met = listed.join(hub, "ngram").where("set_key != hub")
+    links = checkpoint(_linked(_pairs(met, "set_key", "hub"), sets, percent))
+    groups = _relabel(alone, links)
     # What is left: all pairs of sets from different groups whose sketches allow
     # a link. The largest group in a list is only ever met by members of the others.
     listed = checkpoint(_lists(probes, groups).join(_sketches(sets), "set_key"))
