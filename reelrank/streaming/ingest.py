@@ -1,9 +1,9 @@
 """Feed ingest: parse each delivered line once into good rows and quarantine.
 
-Two queries read the same source: one appends good ratings, the other bad
-lines with their reason. Both use the file sink, whose commit log makes every
-micro-batch land exactly once, and both checkpoint their source offsets, so a
-restart picks up the files not yet committed.
+One query per feed appends every parsed line to a table kept in two parts,
+good and bad, so a line is read and parsed a single time. The file sink's
+commit log makes every micro-batch land exactly once, and the checkpointed
+source offsets let a restart pick up the files not yet committed.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import feeds
 from reelrank.streaming.sources import classified, run_to_end
 
-GOOD = "ratings"
-BAD = "bad_lines"
+GOOD, BAD = "good", "bad"
 
 
 def start_feed_ingest(
@@ -26,44 +25,23 @@ def start_feed_ingest(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Start both queries for one feed ('movies', 'ratings' or 'tags'); returns (good, bad)."""
+    """Start the query for one feed ('movies', 'ratings' or 'tags') and return it."""
     lines = classified(spark, source, dataset, max_files_per_trigger)
-    trigger = trigger or {"availableNow": True}
-    good_name = dataset if dataset != feeds.RATINGS else GOOD
-    good = (
-        feeds.good_rows(lines, dataset)
+    return (
+        lines.withColumn("outcome", F.when(F.col("reason").isNull(), GOOD).otherwise(BAD))
         .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/{good_name}")
-        .trigger(**trigger)
-        .start(f"{out_root}/{good_name}")
+        .partitionBy("outcome")
+        .option("checkpointLocation", f"{out_root}/_checkpoints/{dataset}")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start(f"{out_root}/{dataset}")
     )
-    bad = (
-        feeds.bad_rows(lines, dataset)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/{BAD}")
-        .trigger(**trigger)
-        .start(f"{out_root}/{BAD}")
-    )
-    return good, bad
-
-
-def start_rating_ingest(
-    spark: SparkSession,
-    source: str,
-    out_root: str,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-):
-    """Start both queries for the rating feed; returns (good_query, bad_query)."""
-    return start_feed_ingest(spark, source, out_root, feeds.RATINGS, trigger, max_files_per_trigger)
 
 
 def run_feed_ingest(
     spark: SparkSession, source: str, out_root: str, dataset: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Process every file of one feed delivered so far, then stop."""
-    for q in start_feed_ingest(spark, source, out_root, dataset, max_files_per_trigger=max_files_per_trigger):
-        run_to_end(q)
+    run_to_end(start_feed_ingest(spark, source, out_root, dataset, max_files_per_trigger=max_files_per_trigger))
 
 
 def run_rating_ingest(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> None:
@@ -71,13 +49,20 @@ def run_rating_ingest(spark: SparkSession, source: str, out_root: str, max_files
     run_feed_ingest(spark, source, out_root, feeds.RATINGS, max_files_per_trigger)
 
 
+def ingested(spark: SparkSession, out_root: str, dataset: str) -> DataFrame:
+    """Good rows of one feed appended so far."""
+    return feeds.good_rows(_part(spark, out_root, dataset, GOOD), dataset)
+
+
+def quarantined(spark: SparkSession, out_root: str, dataset: str) -> DataFrame:
+    """Bad lines of one feed met so far: (dataset, file, line_no, line, reason)."""
+    return feeds.bad_rows(_part(spark, out_root, dataset, BAD), dataset)
+
+
 def ingested_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    """Good rows appended so far: (file, line_no, uid, mid, score, timestamp)."""
-    return spark.read.parquet(f"{out_root}/{GOOD}").select(
-        "file", "line_no", "uid", "mid", "score", F.col("timestamp")
-    )
+    """Good rating rows appended so far: (file, line_no, uid, mid, score, timestamp)."""
+    return ingested(spark, out_root, feeds.RATINGS)
 
 
-def ingested(spark: SparkSession, out_root: str, dataset: str) -> DataFrame:
-    """Good rows of one feed appended so far."""
-    return spark.read.parquet(f"{out_root}/{dataset if dataset != feeds.RATINGS else GOOD}")
+def _part(spark: SparkSession, out_root: str, dataset: str, outcome: str) -> DataFrame:
+    return spark.read.parquet(f"{out_root}/{dataset}").where(F.col("outcome") == outcome)
