@@ -178,9 +178,13 @@ def baum_welch(training: DataFrame, text: str = "text", rounds: int = ROUNDS) ->
     for _ in range(START_ROUNDS if len(some) else 0):
         model = Model.from_counts(*expected_counts(model, *start))
     for _ in range(rounds):
-        totals = training.select(text).mapInArrow(_count_task(model), "counts binary")
-        added = sum(np.frombuffer(r.counts) for r in totals.toLocalIterator())
-        if np.ndim(added):
+        counts = training.select(text).mapInArrow(_count_task(model), "counts array<double>")
+        added = (
+            counts.select(F.posexplode("counts").alias("place", "count"))
+            .groupBy("place").agg(F.sum("count").alias("count"))
+            .toPandas().sort_values("place")["count"].to_numpy()
+        )
+        if len(added):
             a, b = STATES, STATES + STATES * STATES
             model = Model.from_counts(added[:a], added[a:b].reshape(STATES, -1), added[b:].reshape(STATES, -1))
     return model
@@ -193,7 +197,7 @@ def _count_task(model: Model):
             for _, piece in Texts.of(batch.column(0)).pieces():
                 total = total + np.concatenate([x.ravel() for x in expected_counts(model, *sequences(piece, hasher))])
         if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["counts"])
 
     return run
 
