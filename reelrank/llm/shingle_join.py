@@ -32,6 +32,9 @@ from reelrank.sources.workspace import checkpoint
 
 WORDS = 5
 MIN_PERCENT = 75
+# Bits of an n-gram's hash that the join compares. Overlaps are only ever counted
+# within one pair of sets, where 56 bits tell n-grams apart as well as 64 do.
+NGRAM_BITS = 56
 # How many n-grams a task gathers before it hands them to the fragments.
 FLUSH_NGRAMS = 3_000_000
 # A set's n-grams are kept in this many parts, over which overlaps are summed.
@@ -93,13 +96,14 @@ def _fragments(documents: DataFrame, text: str, words: int, fragments: int) -> D
         def flush():
             if not held:
                 return
-            keys = np.fromiter(held, np.int64, len(held))
-            sizes = np.fromiter(map(len, held.values()), np.int32, len(held))
-            ngrams = np.concatenate(list(held.values()))
+            keys = np.array(sorted(held), np.int64)
+            sets = [held[k] for k in keys.tolist()]
+            sizes = np.fromiter(map(len, sets), np.int32, len(sets))
+            ngrams = np.concatenate(sets) >> np.uint64(64 - NGRAM_BITS)
             owner = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
             order = np.argsort(ngrams)
             ngrams, owner = ngrams[order], owner[order]
-            cuts = (np.arange(1, fragments, dtype=np.float64) / fragments * 2.0**64).astype(np.uint64)
+            cuts = (np.arange(1, fragments, dtype=np.float64) / fragments * 2.0**NGRAM_BITS).astype(np.uint64)
             at = [0, *np.searchsorted(ngrams, cuts), len(ngrams)]
             rows = []
             for f in range(fragments):
@@ -107,7 +111,7 @@ def _fragments(documents: DataFrame, text: str, words: int, fragments: int) -> D
                 if len(part):
                     own, place = np.unique(part, return_inverse=True)
                     place = place.astype(np.uint16 if len(own) <= 65536 else np.uint32)
-                    rows.append((f, _planes(ngrams[at[f] : at[f + 1]]), _planes(place), keys[own].tobytes(), sizes[own].tobytes()))
+                    rows.append((f, _planes(ngrams[at[f] : at[f + 1]]), _planes(place), _planes(keys[own]), _planes(sizes[own])))
             held.clear()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)], names
@@ -142,8 +146,8 @@ def _shared_in_fragment(groups: int):
             grams = _unplanes(row["ngrams"], np.uint64)
             places = _unplanes(places, np.uint16 if len(places) == 2 * len(grams) else np.uint32)
             ngrams.append(grams)
-            keys.append(np.frombuffer(row["sets"], np.int64)[places])
-            sizes.append(np.frombuffer(row["sizes"], np.int32)[places])
+            keys.append(_unplanes(row["sets"], np.int64)[places])
+            sizes.append(_unplanes(row["sizes"], np.int32)[places])
         ngrams, keys, sizes = map(np.concatenate, (ngrams, keys, sizes))
         order = np.argsort(ngrams, kind="stable")
         ngrams = ngrams[order]
