@@ -30,6 +30,18 @@ def bulk_index_lines(docs: DataFrame, index: str) -> DataFrame:
     return docs.select("mid", F.concat_ws("\n", action, F.col("doc")).alias("value"))
 
 
+def bulk_pairs(lines: DataFrame) -> DataFrame:
+    """(mid, action, doc) from the lines of bulk-index bodies, brought together by movie id."""
+    target = F.get_json_object("value", "$.index._id")
+    return (
+        lines.select(
+            F.coalesce(target, F.get_json_object("value", "$.mid")).cast("bigint").alias("mid"),
+            F.when(target.isNotNull(), F.col("value")).alias("action"),
+            F.when(target.isNull(), F.col("value")).alias("doc"),
+        )
+        .groupBy("mid")
+        .agg(F.max("action").alias("action"), F.max("doc").alias("doc"))
+    )
 
 
 class BulkRejected(RuntimeError):

@@ -18,6 +18,9 @@ from reelrank.sql import register_rating_views
 TABLE_ROUNDTRIP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log"
 MOVIE_RATING_LOOKUP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log WHERE mid = 12"
 USER_RATING_LOOKUP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log WHERE uid = 1"
+CATALOG_PUBLISH_SQL = f"SELECT {', '.join(schemas.MOVIE_COLUMNS)} FROM movie_catalog"
+
+SEARCH_BULK = "search_bulk"
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +54,49 @@ def user_rating_lookup(spark: SparkSession, data_dir: str, uid: int = 1) -> Data
     return clustered_lookup(spark, inputs.ratings(spark, data_dir), "uid", uid, store)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    movies = catalog.canonical_movies(inputs.movies(spark, data_dir))
+    return export.search_documents(movies, catalog.movie_tags(inputs.tags(spark, data_dir)))
+
+
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one JSON document per movie to a folder and return them as (mid, doc)."""
-    movies = catalog.canonical_movies(inputs.movies(spark, data_dir))
-    docs = export.search_documents(movies, catalog.movie_tags(inputs.tags(spark, data_dir)))
+    docs = _documents(spark, data_dir)
     store = TableStore(spark, fresh_folder(spark, "search"), new=True)
     store.replace({jobs.SEARCH_DOCUMENTS: docs.select(F.col("doc").alias("value"))}, formats={jobs.SEARCH_DOCUMENTS: "text"})
     written = store.read(jobs.SEARCH_DOCUMENTS)
     return written.select(F.get_json_object("value", "$.mid").cast("bigint").alias("mid"), F.col("value").alias("doc"))
 
 
+def write_bulk_files(store: TableStore, docs: DataFrame, index: str) -> DataFrame:
+    """Replace the store's bulk request files; returns what they hold as (mid, action, doc).
+
+    An action and its document are written as one row, so every file is a
+    complete request that a search index can load as it is.
+    """
+    lines = export.bulk_index_lines(docs, index).select("value")
+    store.replace({SEARCH_BULK: lines}, formats={SEARCH_BULK: "text"})
+    return export.bulk_pairs(store.read(SEARCH_BULK))
+
+
+def search_bulk_export(spark: SparkSession, data_dir: str, index: str = "movies") -> DataFrame:
+    """Export the search documents as bulk request files for ``index``."""
+    store = TableStore(spark, fresh_folder(spark, "search-bulk"), new=True)
+    return write_bulk_files(store, _documents(spark, data_dir), index)
+
+
+def publish(store: TableStore, name: str, table: DataFrame, fmt: str, options: dict[str, str]) -> DataFrame:
+    """Replace table ``name`` of ``store`` in the given format; returns it as read back with the same options."""
+    store.replace({name: table}, formats={name: fmt}, options={name: options})
+    return store.read(name, table.schema, options)
+
+
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the movie table as compressed JSON, one document per stored record."""
+    store = TableStore(spark, fresh_folder(spark, "publish"), new=True)
+    return publish(store, jobs.MOVIES, inputs.movies(spark, data_dir), "json", {"compression": "gzip"})
+
+
 def sql_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly popularity written in SQL over the ``ratings`` and ``movies`` views."""
     register_rating_views(spark, inputs.ratings(spark, data_dir), inputs.movies(spark, data_dir))
@@ -102,7 +138,4 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_index_publish(spark: SparkSession, data_dir: str, url: str, index: str = "movies") -> DataFrame:
     """Publish one search document per movie to the index at ``url``; returns the request report."""
-    movies = catalog.canonical_movies(inputs.movies(spark, data_dir))
-    docs = export.search_documents(movies, catalog.movie_tags(inputs.tags(spark, data_dir)))
-    report = export.publish_bulk(docs, export.http_bulk_sender(url), index)
-    return report
+    return export.publish_bulk(_documents(spark, data_dir), export.http_bulk_sender(url), index)

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from reelrank.sources.tables import conform
 
 COMMITS = "_commits"
+UNTYPED_FORMATS = ("json", "csv")
 
 _MANIFEST = T.StructType(
     [
@@ -74,6 +75,7 @@ class TableStore:
         fmt: str = "parquet",
         max_records_per_file: int | None = None,
         range_partition: bool = True,
+        options: dict[str, str] | None = None,
     ) -> str:
         """Write ``df`` as a new segment of ``name``; invisible until committed.
 
@@ -83,13 +85,14 @@ class TableStore:
         ranges further, so that a key with very many rows gets several files. A small appended segment can
         skip the range partitioning (and its sampling pass) with
         ``range_partition=False``: sorted files still let row groups be skipped.
+        ``fmt`` is any format Spark can write; ``options`` go to its writer unchanged.
         """
         segment = segment or new_version()
         if cluster_by is not None:
             if range_partition:
                 df = df.repartitionByRange(F.col(cluster_by), F.xxhash64(*df.columns))
             df = df.sortWithinPartitions(cluster_by)
-        writer = df.write.mode("errorifexists").format(fmt)
+        writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.save(self.segment_path(name, segment))
@@ -102,6 +105,7 @@ class TableStore:
         formats: dict[str, str] | None = None,
         parallelism: int = 4,
         range_partition: bool = True,
+        options: dict[str, dict[str, str]] | None = None,
     ) -> dict[str, str]:
         """Stage independent tables as concurrent Spark jobs; returns their segment ids.
 
@@ -116,6 +120,7 @@ class TableStore:
                 cluster_by=(cluster_by or {}).get(name),
                 fmt=(formats or {}).get(name, "parquet"),
                 range_partition=range_partition,
+                options=(options or {}).get(name),
             )
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
@@ -168,9 +173,10 @@ class TableStore:
         tables: dict[str, DataFrame],
         cluster_by: dict[str, str] | None = None,
         formats: dict[str, str] | None = None,
+        options: dict[str, dict[str, str]] | None = None,
     ) -> dict[str, str]:
         """Stage every table, then commit them together; returns their paths."""
-        staged = self.stage_many(tables, cluster_by, formats)
+        staged = self.stage_many(tables, cluster_by, formats, options=options)
         self.commit({name: [seg] for name, seg in staged.items()}, formats)
         return {name: self.segment_path(name, seg) for name, seg in staged.items()}
 
@@ -199,10 +205,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return name in self.manifest()
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None, options: dict[str, str] | None = None) -> DataFrame:
+        """The committed table, read with ``options``; with a schema, checked and conformed.
+
+        Options are not stored, as they may hold credentials: pass those that
+        the table was written with. JSON and CSV files have no types of their
+        own and are read as the schema says.
+        """
         entry = self.manifest().get(name)
         if entry is None:
             raise FileNotFoundError(f"no committed table {name!r} under {self.root}")
         segs, fmt = entry
-        df = self.spark.read.format(fmt).load([self.segment_path(name, s) for s in segs])
+        reader = self.spark.read.format(fmt).options(**(options or {}))
+        if schema is not None and fmt in UNTYPED_FORMATS:
+            reader = reader.schema(schema)
+        df = reader.load([self.segment_path(name, s) for s in segs])
         return conform(df, schema, name) if schema is not None else df

@@ -169,6 +169,35 @@ def test_bulk_publish_retries_and_keys_by_mid(spark, sf0001, scratch):
     assert len(ids) == len(set(ids)) == docs.count()
 
 
+def test_bulk_files_are_complete_requests(spark, sf0001):
+    store = TableStore(spark, fresh_folder(spark, "test"), new=True)
+    docs = plans.search_documents(spark, sf0001)
+    for _ in range(2):
+        held = plans.write_bulk_files(store, docs.repartition(3), "movies")
+    want = {r.mid: json.loads(r.doc) for r in docs.collect()}
+    assert {r.mid: json.loads(r.doc) for r in held.collect()} == want
+    bodies = spark.read.text(store.paths(plans.SEARCH_BULK), wholetext=True).collect()
+    pairs = []
+    for body in (r.value for r in bodies if r.value):
+        assert body.endswith("\n")
+        lines = [json.loads(line) for line in body.split("\n")[:-1]]
+        pairs += zip(lines[::2], lines[1::2], strict=True)
+    assert len(pairs) == len(want)
+    assert all(action == {"index": {"_index": "movies", "_id": str(doc["mid"])}} for action, doc in pairs)
+
+
+@pytest.mark.parametrize("fmt, options", [("json", {"compression": "gzip"}), ("orc", {"compression": "zlib"})])
+def test_publish_in_other_formats(spark, fmt, options):
+    table = spark.createDataFrame(
+        [(1, "two\nlines", None), (1, "two\nlines", None), (2, " Ünï漢 ", None), (3, "", None)], "mid bigint, name string, descri string"
+    )
+    store = TableStore(spark, fresh_folder(spark, "test"), new=True)
+    for _ in range(2):
+        back = plans.publish(store, "movies", table, fmt, options)
+    assert back.schema == table.schema
+    assert rows(back) == rows(table)
+
+
 def test_load_can_refuse_bad_lines(spark, sf0001):
     store = TableStore(spark, fresh_folder(spark, "test"))
     feeds = [inputs.feed(spark, sf0001, n) for n in (inputs.MOVIE_FEED, inputs.RATING_FEED, inputs.TAG_FEED)]
