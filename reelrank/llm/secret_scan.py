@@ -4,7 +4,8 @@ Three patterns (assigned passwords and tokens, cloud access ids, long hex
 strings) are reported as found. Anything base64 or hex encoded is a candidate
 only: it is decoded and reported when what comes out is built like a secret,
 that is, a DER private key whose nested lengths add up, an OpenSSH key
-container, or a signed token whose header names an algorithm.
+container, a text with such a key in PEM armour, or a signed token whose header
+names an algorithm.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGN, MIN_ACCESS = 12, 18
 
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{60,}={0,2}(?![A-Za-z0-9+/=])")
+# Line breaks in PEM armour may be escaped, as they are in JSON strings.
+ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+BREAKS = re.compile(r"\\+[nrt]|\\+|\s+")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{60,}={0,2}(?![A-Za-z0-9+/=])")
 HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){44,}(?![0-9A-Fa-f])")
 
 # Order of kinds that start at the same place.
@@ -94,21 +97,30 @@ def is_signed_token(header: str, payload: str) -> bool:
 
 def _decoded(candidate: str) -> bytes:
     try:
-        return base64.b64decode("".join(candidate.split()), validate=True)
+        return base64.b64decode(BREAKS.sub("", candidate), validate=True)
     except (binascii.Error, ValueError):
         return b""
 
 
+def _armoured(text: str) -> list[tuple[int, int]]:
+    return [m.span() for m in ARMOUR.finditer(text) if is_private_key(_decoded(m[2]))]
+
+
+def _holds_key(data: bytes) -> bool:
+    """Whether decoded data is a private key, or a text that has one in PEM armour."""
+    return is_private_key(data) or (b"-----BEGIN " in data and bool(_armoured(data.decode("latin-1"))))
+
+
 def find(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in code points, by start and then kind."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGN]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     spans += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
-    armoured = [m.span() for m in ARMOUR.finditer(text) if is_private_key(_decoded(m[2]))]
+    armoured = _armoured(text)
     spans += [("private_key", *s) for s in armoured]
-    bare = [m.span() for m in ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
-    bare += [m.span() for m in HEX_ANY.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
+    bare = [m.span() for m in ENCODED.finditer(text) if _holds_key(_decoded(m[0]))]
+    bare += [m.span() for m in HEX_ANY.finditer(text) if _holds_key(bytes.fromhex(m[0]))]
     spans += [("private_key", a, b) for a, b in bare if not any(c <= a and b <= d for c, d in armoured)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
