@@ -36,23 +36,23 @@ def _stack(column: pa.Array) -> np.ndarray:
 
 
 def unit_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """(id, width, unit) of rows whose vector is usable, scaled to length 1 in double precision."""
+    """(id, width, unit) of all rows: the vector scaled to length 1 in double precision, null if it is not usable."""
 
     def run(batches):
         for batch in batches:
-            ids, widths, units = [], [], []
-            for i, v in zip(batch.column(0), batch.column(1).to_pylist()):
+            widths, units = [], []
+            for v in batch.column(1).to_pylist():
+                width = unit = None
                 if v and None not in v:
                     x = np.asarray(v, np.float64)
                     top = np.abs(x).max()
                     if np.isfinite(top) and top > 0:
                         x = x / top
-                        ids.append(i.as_py())
-                        widths.append(len(x))
-                        units.append((x / math.sqrt(x @ x)).tobytes())
+                        width, unit = len(x), (x / math.sqrt(x @ x)).tobytes()
+                widths.append(width)
+                units.append(unit)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, batch.schema.field(0).type), pa.array(widths, pa.int32()), pa.array(units, pa.binary())],
-                ["id", "width", "unit"],
+                [batch.column(0), pa.array(widths, pa.int32()), pa.array(units, pa.binary())], ["id", "width", "unit"]
             )
 
     kind = vectors.schema[key].dataType.simpleString()
@@ -186,7 +186,7 @@ def _join_width(nodes: DataFrame, count: int, cosine: float) -> DataFrame:
     """(node, links, hub) of vectors of one length."""
     spark = nodes.sparkSession
     wanted = max(1, min(MOST_PIVOTS, count // SLICE))
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(wanted).select("unit").collect()
+    sample = nodes.orderBy(F.xxhash64("unit"), "unit").limit(wanted).select("unit").collect()
     pivots = np.stack([np.frombuffer(r.unit) for r in sample])
 
     def cells(batches):
@@ -216,30 +216,35 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     other rows linked directly, ``component_id`` is the smallest key that links
     lead to, the row's own included, and ``kept`` marks the rows that have it
     themselves. Vectors that are null, empty or zero, or hold a null or
-    non-finite number, are linked with nothing. The key is an integer.
+    non-finite number, are linked with nothing. A row with a null key takes part
+    with its vector and gets the smallest key of its group, if that has any.
+    Rows that share a key are each judged by their own vector.
     """
     units = checkpoint(unit_vectors(vectors, key, vector))
-    nodes = checkpoint(units.groupBy("width", "unit").agg(F.min("id").cast("long").alias("node"), F.count("*").alias("weight")))
+    # Nodes are numbered once and kept: keys may be null or name several vectors.
+    nodes = checkpoint(
+        units.where("unit is not null").groupBy("width", "unit").agg(F.min("id").alias("smallest"), F.count("*").alias("weight"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
     found = None
     for row in nodes.groupBy("width").count().orderBy("width").collect():
         part = _join_width(nodes.where(F.col("width") == row.width), row["count"], cosine)
         found = part if found is None else found.unionAll(part)
-    rows = vectors.select(F.col(key).alias("id"))
-    if found is None:
-        named = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    else:
+    named = units.where("unit is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    if found is not None:
         found = checkpoint(found)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         groups = connected_components(found.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-        groups = groups.withColumnRenamed("node", "member")
-        known = (
-            nodes.join(links, "node", "left").join(groups, F.col("node") == F.col("member"), "left")
-            .select("unit", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
-        )
-        known = units.join(known, "unit").select("id", "links", "component").distinct()
-        named = rows.join(known, "id", "left").select(
-            "id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+        known = checkpoint(
+            nodes.select("node", "smallest", "weight").join(links, "node", "left").join(groups, "node", "left")
+            .select(
+                "node", "smallest", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
+                F.coalesce("component", "node").alias("component"),
+            )
         )
+        smallest = known.groupBy("component").agg(F.min("smallest").alias("component_id"))
+        known = nodes.select("node", "unit").join(known.join(smallest, "component"), "node")
+        named = named.unionAll(units.join(known, "unit").select("id", "n_links", "component_id"))
     return named.select(
         F.col("id").alias(key), F.col("n_links").cast("long").alias("n_links"), "component_id",
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),

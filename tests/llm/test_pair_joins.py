@@ -82,3 +82,14 @@ def test_near_vectors(spark, monkeypatch, size):
         )
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert near_vectors(empty).collect() == []
+
+
+def test_vectors_with_null_and_repeated_keys(spark):
+    x, near_x, y, z = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(None, z), (None, y), (5, y), (7, x), (7, y), (3, near_x), (3, [0.0, 0.0, -1.0]), (7, None), (None, None)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    want = [
+        (None, 0, None, True), (None, 2, 5, False), (5, 2, 5, True), (7, 1, 3, False), (7, 2, 5, False),
+        (3, 1, 3, True), (3, 0, 3, True), (7, 0, 7, True), (None, 0, None, True),
+    ]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
