@@ -337,15 +337,27 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the row with the smallest key of each group of near duplicates.
+    """Keep one row of each group of near duplicates: one with the smallest key.
 
-    Of rows that repeat a kept key all stay; rows with a null key stay only if
-    their group has no key at all.
+    A row with a null key is kept only if its group has no key at all. Rows that
+    share a key are told apart by their text, and of rows that share both one
+    stays. Rows without words are in no group and all stay.
     """
-    copies = (
-        near_duplicates(documents, key, text)
-        .where(~F.col(key).eqNullSafe(F.col("component_id")))
-        .select(F.col(key).alias("copy"))
-        .distinct()
+    digest = F.xxhash64(F.col(text))
+    rows = documents.select(F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("name"), digest.alias("digest")).alias("row"), text)
+    groups = near_duplicates(rows, "row", text).where("n_shingles > 0")
+    surplus = checkpoint(
+        groups.groupBy("row", "component_id").count()
+        .withColumn("first", F.col("row") == F.col("component_id"))
+        .where("not first or count > 1")
+        .select("row.name", "row.digest", "first")
     )
-    return documents.join(copies, documents[key].eqNullSafe(copies["copy"]), "left_anti")
+    repeated = surplus.where("first")
+
+    def same(marks: DataFrame) -> Column:
+        return documents[key].eqNullSafe(marks["name"]) & (F.xxhash64(documents[text]) == marks["digest"])
+
+    kept = documents.join(surplus, same(surplus), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(documents.join(repeated, same(repeated), "left_semi").dropDuplicates([key, text]))

@@ -60,6 +60,18 @@ def test_near_duplicate_texts(spark):
     assert {r.doc_id for r in drop_near_duplicates(documents).collect()} == set(want.values())
 
 
+def test_one_text_of_each_group_is_kept(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [
+        (1, one), (None, one), (None, two), (None, two + " more"), (None, None), (None, ""), (None, ""),
+        (2, one + " more"), (2, three), (3, four), (3, four), (3, four + " more"), (4, None), (4, None),
+    ]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted((r.text[0], r.doc_id) for r in kept if r.text)
+    assert texts == [("a", 1), ("b", None), ("c", 2), ("d", 3)]
+    assert sorted(str((r.doc_id, r.text)) for r in kept if not r.text) == sorted(str(r) for r in rows if not r[1])
+
+
 @pytest.mark.parametrize("size", [11, 8_192])
 def test_near_vectors(spark, monkeypatch, size):
     monkeypatch.setattr(vector_join, "SLICE", size)
