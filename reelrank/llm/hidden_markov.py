@@ -5,8 +5,10 @@ and the class emits one of its words by how often the corpus has it:
 ``P(word | state) = P(class | state) * P(word | class)``. The first factor is
 learned by Baum-Welch: every task sums expected counts over its texts, and the
 sums are added up once per round. The second comes from word counts over all
-training texts, which never meet in one place: words are dealt to fragments of
-their hash range and each fragment returns sums per text.
+training texts. Texts are worked on in lots: a lot sends each of its words once,
+with a count, to the fragment of the word's hash range, and the fragment answers
+with the word's count in the corpus. However many texts have a word, no task
+sees more of them than a lot holds.
 """
 
 from __future__ import annotations
@@ -209,30 +211,36 @@ def text_key(texts: Texts) -> np.ndarray:
 
 
 def _deal_words(fragments: int):
-    """Each text's distinct words with how often it has them, dealt to the fragments of their hash range.
+    """Texts in lots, and each lot's distinct words dealt to the fragments of their hash range.
 
-    Rows of words refer to texts by their place in the task's current lot; one
-    more row names the lot's texts.
+    One row for a lot and fragment has sorted words and how often the lot's
+    training texts use them. One more row for the lot has the keys of its texts
+    and, in the order of all its words, how many texts have each word (``owners``),
+    which these are (``places``) and how often they do (``uses``).
     """
-    names = ["fragment", "lot", "words", "places", "uses", "texts", "trained"]
-    types = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
+    names = ["fragment", "lot", "words", "counts", "owners", "places", "uses", "texts"]
+    types = [pa.int32(), pa.int64()] + [pa.binary()] * 6
 
     def run(batches):
         hasher = SpanHasher()
         lot = TaskContext.get().partitionId() << 24
-        held, count, n_texts, trained_texts, keys = [], 0, 0, 0, []
+        held, count, n_texts, keys = [], 0, 0, []
 
         def flush():
-            words, places, uses = map(np.concatenate, zip(*held))
-            order = np.argsort(words)
-            words, places, uses = words[order], places[order], uses[order]
+            words, places, uses, learned = map(np.concatenate, zip(*held))
+            order = np.argsort(words, kind="stable")
+            words, places, uses, learned = words[order], places[order], uses[order], learned[order]
+            first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1]))[: len(words)])
+            ends = np.append(first, len(words))
+            counts = np.diff(np.concatenate(([0], np.cumsum(learned, dtype=np.int64)))[ends])
+            words, owners = words[first], np.diff(ends).astype(np.uint32)
             cuts = (np.arange(1, fragments, dtype=np.float64) / fragments * 2.0**64).astype(np.uint64)
             at = [0, *np.searchsorted(words, cuts), len(words)]
             rows = [
-                (f, lot, *(_planes(x[a:b]) for x in (words, places, uses)), None, None)
+                (f, lot, _planes(words[a:b]), _planes(counts[a:b]), None, None, None, None)
                 for f, (a, b) in enumerate(zip(at, at[1:])) if b > a
             ]
-            rows.append((lot % fragments, lot, None, None, None, np.concatenate(keys).tobytes(), trained_texts))
+            rows.append((None, lot, None, None, *map(_planes, (owners, places, uses)), np.concatenate(keys).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         for batch in batches:
@@ -245,17 +253,16 @@ def _deal_words(fragments: int):
                 fresh = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])))[: len(words)])
                 uses = np.diff(np.append(fresh, len(words))).astype(np.uint32)
                 owner = owner[fresh]
-                own = trained[row : row + len(piece)]
-                held.append((words[fresh], owner + np.uint32(n_texts), uses << np.uint32(1) | own[owner]))
+                held.append((words[fresh], owner + np.uint32(n_texts), uses, uses * trained[row : row + len(piece)][owner]))
                 keys.append(text_key(piece))
-                count, n_texts, trained_texts = count + len(fresh), n_texts + len(piece), trained_texts + int(own.sum())
+                count, n_texts = count + len(fresh), n_texts + len(piece)
                 if count >= FLUSH_WORDS:
                     yield from flush()
-                    held, count, n_texts, trained_texts, keys, lot = [], 0, 0, 0, [], lot + 1
+                    held, count, n_texts, keys, lot = [], 0, 0, [], lot + 1
         if held:
             yield from flush()
 
-    return run, "fragment int, lot long, words binary, places binary, uses binary, texts binary, trained long"
+    return run, "fragment int, lot long, words binary, counts binary, owners binary, places binary, uses binary, texts binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -269,46 +276,33 @@ def _unplanes(data: bytes, dtype) -> np.ndarray:
 
 
 def _count_words(table: pa.Table) -> pa.Table:
-    """Training counts of a fragment's words, summed up for each text that has them."""
+    """Training counts of a fragment's words, answered to each lot in the order it sent them."""
     rows = table.to_pylist()
-    lots = [r for r in rows if r["words"] is not None]
-    class_tokens, class_words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    class_tokens[0] = sum(r["trained"] for r in rows if r["words"] is None)
-    out = [(r["lot"], r["texts"], None, None, None, None, None) for r in rows if r["words"] is None]
-    if lots:
-        words = np.concatenate([_unplanes(r["words"], np.uint64) for r in lots])
-        places = [_unplanes(r["places"], np.uint32) for r in lots]
-        uses = np.concatenate([_unplanes(r["uses"], np.uint32) for r in lots])
-        times = (uses >> np.uint32(1)).astype(np.int64)
-        distinct, word = np.unique(words, return_inverse=True)
-        counts = np.bincount(word, times * (uses & np.uint32(1)), len(distinct)).astype(np.int64)
-        kind = (distinct & np.uint64(CLASSES - 1)).astype(np.int64)
-        class_tokens += np.bincount(kind, counts, CLASSES).astype(np.int64)
-        class_words += np.bincount(kind, counts > 0, CLASSES).astype(np.int64)
-        logs, known = times * np.log10(counts + 1.0)[word], times * (counts > 0)[word]
-        a = 0
-        for r, place in zip(lots, places):
-            b = a + len(place)
-            own, at = np.unique(place, return_inverse=True)
-            sums = np.bincount(at, logs[a:b]), np.bincount(at, known[a:b]).astype(np.uint32)
-            out.append((r["lot"], None, _planes(own), sums[0].tobytes(), _planes(sums[1]), None, None))
-            a = b
-    out.append((None, None, None, None, None, class_tokens.tolist(), class_words.tolist()))
-    types = [pa.int64()] + [pa.binary()] * 4 + [pa.list_(pa.int64())] * 2
-    names = ["lot", "texts", "places", "logs", "known", "class_tokens", "class_words"]
+    words = [_unplanes(r["words"], np.uint64) for r in rows]
+    distinct, word = np.unique(np.concatenate(words), return_inverse=True)
+    sent = np.concatenate([_unplanes(r["counts"], np.int64) for r in rows])
+    counts = np.bincount(word, sent, len(distinct)).astype(np.int64)
+    kind = (distinct & np.uint64(CLASSES - 1)).astype(np.int64)
+    class_tokens = np.bincount(kind, counts, CLASSES).astype(np.int64)
+    class_words = np.bincount(kind, counts > 0, CLASSES).astype(np.int64)
+    cuts = np.cumsum([len(w) for w in words])[:-1]
+    out = [(r["fragment"], r["lot"], _planes(c), None, None) for r, c in zip(rows, np.split(counts[word], cuts))]
+    out.append((None, None, None, class_tokens.tolist(), class_words.tolist()))
+    types = [pa.int32(), pa.int64(), pa.binary()] + [pa.list_(pa.int64())] * 2
+    names = ["fragment", "lot", "counts", "class_tokens", "class_words"]
     return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """(text_key, log_counts, n_known) of one lot's texts, from all fragments."""
+    """(text_key, log_counts, n_known) of one lot's texts, from the counts of all fragments."""
     rows = table.to_pylist()
-    keys = np.concatenate([np.frombuffer(r["texts"], np.int64) for r in rows if r["texts"] is not None])
-    logs, known = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-    for r in rows:
-        if r["texts"] is None:
-            place = _unplanes(r["places"], np.uint32)
-            logs[place] += np.frombuffer(r["logs"])
-            known[place] += _unplanes(r["known"], np.uint32)
+    own = next(r for r in rows if r["texts"] is not None)
+    answers = sorted((r for r in rows if r["texts"] is None), key=lambda r: r["fragment"])
+    counts = np.concatenate([np.zeros(0, np.int64), *(_unplanes(r["counts"], np.int64) for r in answers)])
+    keys, owners = np.frombuffer(own["texts"], np.int64), _unplanes(own["owners"], np.uint32)
+    places, uses = _unplanes(own["places"], np.uint32), _unplanes(own["uses"], np.uint32)
+    logs = np.bincount(places, uses * np.repeat(np.log10(counts + 1.0), owners), len(keys)).astype(np.float64)
+    known = np.bincount(places, uses * np.repeat(counts > 0, owners), len(keys)).astype(np.int64)
     return pa.table([pa.array(keys), pa.array(logs), pa.array(known)], ["text_key", "log_counts", "n_known"])
 
 
@@ -324,10 +318,10 @@ def score(documents: DataFrame, trained: str, key: str = "doc_id", text: str = "
     model = baum_welch(documents.where(F.col(trained)), text)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deal, dealt = _deal_words(max(LEAST_FRAGMENTS, 2 * partitions))
+    lots = checkpoint(documents.select(text, trained).mapInArrow(deal, dealt))
     counted = checkpoint(
-        documents.select(text, trained).mapInArrow(deal, dealt).groupBy("fragment").applyInArrow(
-            _count_words,
-            "lot long, texts binary, places binary, logs binary, known binary, class_tokens array<long>, class_words array<long>",
+        lots.where("fragment is not null").select("fragment", "lot", "words", "counts").groupBy("fragment").applyInArrow(
+            _count_words, "fragment int, lot long, counts binary, class_tokens array<long>, class_words array<long>"
         )
     )
     totals = (
@@ -336,13 +330,15 @@ def score(documents: DataFrame, trained: str, key: str = "doc_id", text: str = "
         .groupBy("class").agg(F.sum("n.class_tokens").alias("tokens"), F.sum("n.class_words").alias("words"))
         .toPandas().set_index("class").reindex(range(CLASSES), fill_value=0)
     )
-    class_tokens, class_words = totals["tokens"].to_numpy(), totals["words"].to_numpy()
-    ends = int(class_tokens[0])
-    class_words[0] = ends > 0
+    class_tokens, class_words = totals["tokens"].to_numpy(copy=True), totals["words"].to_numpy(copy=True)
+    ends = documents.where(F.col(trained)).count()
+    class_tokens[0], class_words[0] = ends, ends > 0
     n, v = int(class_tokens.sum()), int(class_words.sum())
     within = np.log10(class_tokens + class_words + 1.0)
     sums = (
-        counted.where("lot is not null").drop("class_tokens", "class_words").groupBy("lot")
+        lots.where("fragment is null").select("fragment", "lot", "owners", "places", "uses", "texts")
+        .unionByName(counted.where("lot is not null").select("fragment", "lot", "counts"), allowMissingColumns=True)
+        .groupBy("lot")
         .applyInArrow(_add_up, "text_key long, log_counts double, n_known long")
         .groupBy("text_key").agg(F.max("log_counts").alias("log_counts"), F.max("n_known").alias("n_known"))
     )
