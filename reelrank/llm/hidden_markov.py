@@ -27,8 +27,9 @@ from reelrank.sources.workspace import checkpoint
 STATES = 4
 CLASS_BITS = 10
 CLASSES = 1 << CLASS_BITS
-# Rounds of Baum-Welch over the whole corpus, after a start on one small sample.
-ROUNDS = 2
+# Rounds of Baum-Welch over the whole corpus go on until one gains less than this, in nats a token.
+SETTLED = 1e-3
+# The first model comes from so many different texts of at most this length.
 START_TEXTS, START_CHARS, START_ROUNDS = 400, 20_000, 25
 # Sequences are worked on in segments of this length, all at once.
 SEGMENT = 128
@@ -99,8 +100,8 @@ def segments(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return rows.reshape(-1, SEGMENT), text, first
 
 
-def expected_counts(model: Model, classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over all segments at once: expected starts, moves and emissions.
+def expected_counts(model: Model, classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Forward-backward over all segments at once: expected starts, moves and emissions, and the log-likelihood.
 
     A segment within a text starts from the states' overall shares.
     """
@@ -127,7 +128,7 @@ def expected_counts(model: Model, classes: np.ndarray, starts: np.ndarray) -> tu
             ahead = emit[rows[:, t]] * back / scale[t][:, None]
             move += model.move * (forward[t - 1][here].T @ ahead[here])
             back = ahead @ model.move.T
-    return (forward[0] * back)[first].sum(0), move, emitted
+    return (forward[0] * back)[first].sum(0), move, emitted, float(np.log(scale).sum())
 
 
 def log_likelihood(model: Model, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -166,38 +167,62 @@ def log_likelihood(model: Model, classes: np.ndarray, starts: np.ndarray) -> np.
     return total
 
 
-def baum_welch(training: DataFrame, text: str = "text", rounds: int = ROUNDS) -> Model:
+def _start_texts(training: DataFrame, text: str) -> list[str]:
+    """Up to ``START_TEXTS`` different texts, the same ones however often each is repeated."""
+    short = training.where(F.length(text) <= START_CHARS).select(F.xxhash64(text).alias("place"), F.col(text).alias("text"))
+    first = short.select("place").distinct().orderBy("place").limit(START_TEXTS)
+    chosen = short.join(F.broadcast(first), "place").groupBy("place").agg(F.min("text").alias("text"))
+    return [r.text for r in sorted(chosen.collect(), key=lambda r: r.place)]
+
+
+def baum_welch(training: DataFrame, text: str = "text", settled: float = SETTLED) -> Model:
     """Learn states from all texts of ``training``; each round adds up the counts of all tasks.
 
-    The first model comes from a small sample, so that the rounds over the
-    corpus refine states instead of looking for them.
+    The first model comes from a few different texts, which saves rounds over
+    the corpus. Those go on until the likelihood of all texts settles.
     """
-    some = (
-        training.where(F.length(text) <= START_CHARS).select(text).orderBy(F.xxhash64(text), text).limit(START_TEXTS).toPandas()[text]
-    )
     model = Model.unlearned()
+    some = _start_texts(training, text)
     start = sequences(Texts.of(pa.array(some, pa.string())), SpanHasher())
-    for _ in range(START_ROUNDS if len(some) else 0):
-        model = Model.from_counts(*expected_counts(model, *start))
-    for _ in range(rounds):
-        counts = training.select(text).mapInArrow(_count_task(model), "counts array<double>")
+    for _ in range(START_ROUNDS if some else 0):
+        model = Model.from_counts(*expected_counts(model, *start)[:3])
+    coded = checkpoint(training.select(text).mapInArrow(_code, "classes binary, starts binary"))
+    last = -np.inf
+    while True:
+        counts = coded.mapInArrow(_count_task(model), "counts array<double>")
         added = (
             counts.select(F.posexplode("counts").alias("place", "count"))
             .groupBy("place").agg(F.sum("count").alias("count"))
             .toPandas().sort_values("place")["count"].to_numpy()
         )
-        if len(added):
-            a, b = STATES, STATES + STATES * STATES
-            model = Model.from_counts(added[:a], added[a:b].reshape(STATES, -1), added[b:].reshape(STATES, -1))
-    return model
+        if not len(added):
+            return model
+        a, b = STATES, STATES + STATES * STATES
+        start, move, emit = added[:a], added[a:b].reshape(STATES, -1), added[b:-1].reshape(STATES, -1)
+        likelihood = added[-1] / emit.sum()
+        if likelihood - last < settled:
+            return model
+        last, model = likelihood, Model.from_counts(start, move, emit)
+
+
+def _code(batches):
+    """The class sequences of all texts, which every round reads."""
+    hasher = SpanHasher()
+    for batch in batches:
+        for _, piece in Texts.of(batch.column(0)).pieces():
+            classes, starts = sequences(piece, hasher)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([classes.astype(np.uint16).tobytes()]), pa.array([starts.astype(np.int64).tobytes()])], ["classes", "starts"]
+            )
 
 
 def _count_task(model: Model):
     def run(batches):
-        hasher, total = SpanHasher(), 0.0
+        total = 0.0
         for batch in batches:
-            for _, piece in Texts.of(batch.column(0)).pieces():
-                total = total + np.concatenate([x.ravel() for x in expected_counts(model, *sequences(piece, hasher))])
+            for classes, starts in zip(batch.column(0), batch.column(1)):
+                coded = np.frombuffer(classes.as_py(), np.uint16).astype(np.int64), np.frombuffer(starts.as_py(), np.int64)
+                total = total + np.concatenate([np.ravel(x) for x in expected_counts(model, *coded)])
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["counts"])
 
