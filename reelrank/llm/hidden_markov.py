@@ -311,10 +311,11 @@ def _count_words(table: pa.Table) -> pa.Table:
     class_tokens = np.bincount(kind, counts, CLASSES).astype(np.int64)
     class_words = np.bincount(kind, counts > 0, CLASSES).astype(np.int64)
     cuts = np.cumsum([len(w) for w in words])[:-1]
-    out = [(r["fragment"], r["lot"], _planes(c), None, None) for r, c in zip(rows, np.split(counts[word], cuts))]
-    out.append((None, None, None, class_tokens.tolist(), class_words.tolist()))
-    types = [pa.int32(), pa.int64(), pa.binary()] + [pa.list_(pa.int64())] * 2
-    names = ["fragment", "lot", "counts", "class_tokens", "class_words"]
+    out = [(r["fragment"], r["lot"], _planes(c), None, None, None) for r, c in zip(rows, np.split(counts[word], cuts))]
+    used = np.flatnonzero(class_tokens)
+    out.append((None, None, None, used.tolist(), class_tokens[used].tolist(), class_words[used].tolist()))
+    types = [pa.int32(), pa.int64(), pa.binary()] + [pa.list_(pa.int64())] * 3
+    names = ["fragment", "lot", "counts", "classes", "class_tokens", "class_words"]
     return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
@@ -346,13 +347,14 @@ def score(documents: DataFrame, trained: str, key: str = "doc_id", text: str = "
     lots = checkpoint(documents.select(text, trained).mapInArrow(deal, dealt))
     counted = checkpoint(
         lots.where("fragment is not null").select("fragment", "lot", "words", "counts").groupBy("fragment").applyInArrow(
-            _count_words, "fragment int, lot long, counts binary, class_tokens array<long>, class_words array<long>"
+            _count_words,
+            "fragment int, lot long, counts binary, classes array<long>, class_tokens array<long>, class_words array<long>",
         )
     )
     totals = (
         counted.where("lot is null")
-        .select(F.posexplode(F.arrays_zip("class_tokens", "class_words")).alias("class", "n"))
-        .groupBy("class").agg(F.sum("n.class_tokens").alias("tokens"), F.sum("n.class_words").alias("words"))
+        .select(F.explode(F.arrays_zip("classes", "class_tokens", "class_words")).alias("n"))
+        .groupBy(F.col("n.classes").alias("class")).agg(F.sum("n.class_tokens").alias("tokens"), F.sum("n.class_words").alias("words"))
         .toPandas().set_index("class").reindex(range(CLASSES), fill_value=0)
     )
     class_tokens, class_words = totals["tokens"].to_numpy(copy=True), totals["words"].to_numpy(copy=True)
