@@ -1,7 +1,7 @@
 """Each operator of this package applied to the tables of a data folder.
 
 Every function takes ``(spark, data_dir)`` and returns one row per document,
-page or vector. Classifiers learn from four fifths of the labelled rows, chosen
+page, vector, packed piece or word. Classifiers learn from four fifths of the labelled rows, chosen
 by a hash of the document's id; the rest is marked ``held_out``.
 """
 
@@ -17,7 +17,10 @@ from reelrank.llm import (
     quality_network,
     quality_rules,
     secret_scan,
+    sequence_packing,
     shingle_join,
+    spelling_variants,
+    token_alignment,
     toxicity,
     url_filter,
     vector_join,
@@ -125,3 +128,25 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = hidden_markov.score(documents, "trained")
     rest = [c for c in scores.columns if c != "doc_id"]
     return scores.select("doc_id", held_out.alias("held_out"), *rest)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """Where each piece of a document's ids stands in the training sequences, with a checksum of its ids."""
+    pieces = sequence_packing.cut(_documents(spark, data_dir), vocabularies=vocabularies)
+    packed = sequence_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that differ by one letter from others, and the usual form of each."""
+    return spelling_variants.spelling_variants(_documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, with a digest of the groups they share."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    found = token_alignment.align(_documents(spark, data_dir), vocabularies=vocabularies, keep=digest)
+    return found.withColumnRenamed("groups", "groups_sha256")

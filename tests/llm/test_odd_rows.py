@@ -3,7 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import byte_bpe, hidden_markov, mixing, quality_network, quality_rules, secret_scan, shingle_join, toxicity
+from reelrank.llm import (
+    byte_bpe,
+    hidden_markov,
+    mixing,
+    quality_network,
+    quality_rules,
+    secret_scan,
+    sequence_packing,
+    shingle_join,
+    spelling_variants,
+    token_alignment,
+    toxicity,
+)
 
 SCHEMA = "doc_id long, text string, source string, id long, size string, score string, set_key string, label int"
 LONG = " ".join(f"word{i % 977}" for i in range(60_000))
@@ -21,6 +33,7 @@ OPERATORS = {
     "quality rules": lambda d: quality_rules.judge(d, quality_rules.fit(*zip(*TRAINED))),
     "near duplicates": shingle_join.near_duplicates,
     "tokens": lambda d: byte_bpe.encode(d, {bytes([b]): b for b in range(256)}),
+    "token alignment": token_alignment.align,
     "toxicity": lambda d: toxicity.score(d, toxicity.fit(*zip(*TRAINED))),
     "untrained toxicity": lambda d: toxicity.score(d, toxicity.fit([], [])),
     "likelihood": lambda d: hidden_markov.score(d.withColumn("trained", F.col("doc_id") % 2 == 0), "trained"),
@@ -52,3 +65,16 @@ def test_filters_keep_columns(spark):
     for kept in (quality_rules.keep_good(documents, model), shingle_join.drop_near_duplicates(documents), mixing.mix(documents)):
         assert kept.columns == documents.columns
         kept.collect()
+
+
+def test_packing_and_variants(spark):
+    documents = spark.createDataFrame(ROWS, SCHEMA)
+    pieces = sequence_packing.pack(sequence_packing.cut(documents)).collect()
+    assert {r.doc_id for r in pieces} == {r[0] for r in ROWS}
+    # Two rows of this key have the same text; one of them is not packed for the other.
+    assert sum(r.length for r in pieces if r.doc_id == 4) == 2 * next(r.doc_tokens for r in pieces if r.doc_id == 4)
+    assert sum(r.length for r in pieces if r.doc_id == 0) == 1
+    assert spelling_variants.spelling_variants(documents).columns == ["word", "n", "n_near", "form", "form_n", "root"]
+    empty = spark.createDataFrame([], SCHEMA)
+    assert sequence_packing.pack(sequence_packing.cut(empty)).collect() == []
+    assert spelling_variants.spelling_variants(empty).collect() == []
