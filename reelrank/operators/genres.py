@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import ascii_lower, genre_tokens
 from reelrank.operators.ranking import top_per_group
+from reelrank.sources.workspace import checkpoint
 
 # The twenty fixed genre labels of the statistics tables, in their stored spelling.
 GENRE_LABELS = (
@@ -95,6 +96,40 @@ def genre_top_movies(
     return ranked.select("genres", "rank", "mid", "score")
 
 
+def repaired_top_movies(
+    old: DataFrame, changed: DataFrame, membership: DataFrame, averages: DataFrame, n: int = 10
+) -> DataFrame:
+    """:func:`genre_top_movies` brought up to date after some movies changed.
+
+    ``old`` is the previous result and ``changed`` holds the ``mid`` of every
+    movie whose labels or average may differ from then. Movies outside a full
+    list rank behind its last place, so listed and changed movies decide the new
+    list as long as ``n`` of them do not fall behind that place. Only the labels
+    where they do are ranked afresh.
+    """
+    order = [F.desc("score"), F.asc("mid")]
+    changed = changed.select("mid").distinct()
+    scores = averages.select("mid", F.col("avg").alias("score"))
+    fresh = membership.join(changed, "mid", "left_semi").join(scores, "mid").select("genres", "mid", "score")
+    merged = old.join(changed, "mid", "left_anti").select("genres", "mid", "score").unionByName(fresh)
+    merged = checkpoint(top_per_group(merged, "genres", order, n))
+    last = old.where(F.col("rank") == n).select("genres", F.col("score").alias("last_score"), F.col("mid").alias("last_mid"))
+    ahead = (F.col("score") > F.col("last_score")) | ((F.col("score") == F.col("last_score")) & (F.col("mid") <= F.col("last_mid")))
+    sure = merged.join(last, "genres").where(ahead).groupBy("genres").count().where(F.col("count") == n)
+    # One row for each label at most.
+    doubtful = checkpoint(last.join(sure, "genres", "left_anti").select("genres"))
+    again = membership.join(F.broadcast(doubtful), "genres", "left_semi").join(scores, "mid")
+    repaired = merged.join(F.broadcast(doubtful), "genres", "left_anti").select("genres", "rank", "mid", "score")
+    return repaired.unionByName(top_per_group(again, "genres", order, n).select("genres", "rank", "mid", "score"))
+
+
+def unnest_ranked(nested: DataFrame, key: str = "genres") -> DataFrame:
+    """The opposite of :func:`nest_ranked`: (key, rank, mid, score)."""
+    return nested.select(key, F.posexplode("recs").alias("place", "rec")).select(
+        key, (F.col("place") + 1).alias("rank"), "rec.mid", "rec.score"
+    )
+
+
 def nest_ranked(ranked: DataFrame, key: str = "genres", item_cols: Sequence[str] = ("mid", "score")) -> DataFrame:
     """One row per key with its ranked rows as an ordered array of structs.
 

@@ -37,7 +37,7 @@ _DATASET_TABLE = {feeds.MOVIES: MOVIES, feeds.RATINGS: RATINGS, feeds.TAGS: TAGS
 _TYPED = {feeds.MOVIES: schemas.MOVIE_COLUMNS, feeds.RATINGS: schemas.RATING_COLUMNS, feeds.TAGS: schemas.TAG_COLUMNS}
 
 
-def _check_feeds(store: TableStore, lines: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def check_feeds(store: TableStore, lines: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Parse every feed once into a staged, uncommitted table and read it back.
 
     All three feeds are checked before any stored table changes. Reading the
@@ -80,7 +80,7 @@ def _line_counts(checked: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _quarantine(checked: dict[str, DataFrame]) -> DataFrame:
+def quarantine(checked: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [feeds.bad_rows(df, d) for d, df in checked.items()])
 
 
@@ -99,14 +99,14 @@ def run_load(
     Search documents are rebuilt from the new tables. Everything is committed
     at once; the result is (dataset, lines, loaded, rejected) per feed.
     """
-    checked = _check_feeds(
+    checked = check_feeds(
         store, {feeds.MOVIES: movie_lines, feeds.RATINGS: rating_lines, feeds.TAGS: tag_lines}
     )
     _enforce(checked, on_error)
     tables = {
         _DATASET_TABLE[d]: df.where(F.col("reason").isNull()).select(*_TYPED[d]) for d, df in checked.items()
     }
-    segments = store.stage_many({**tables, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY)
+    segments = store.stage_many({**tables, QUARANTINE: quarantine(checked)}, cluster_by=CLUSTER_BY)
     new_movies = spark.read.parquet(store.segment_path(MOVIES, segments[MOVIES]))
     new_tags = spark.read.parquet(store.segment_path(TAGS, segments[TAGS]))
     docs = export.search_documents(catalog.canonical_movies(new_movies), catalog.movie_tags(new_tags))
@@ -191,7 +191,7 @@ def run_daily_refresh(
         )
     elif movies is None or ratings is None or tags is None:
         raise ValueError("the first refresh of a store needs the starting movie, rating and tag tables")
-    checked = _check_feeds(
+    checked = check_feeds(
         store, {feeds.MOVIES: movie_lines, feeds.RATINGS: rating_lines, feeds.TAGS: tag_lines}
     )
     _enforce(checked, on_error)
@@ -202,7 +202,7 @@ def run_daily_refresh(
         TAGS: merge.new_rows(tags, feeds.good_rows(checked[feeds.TAGS], feeds.TAGS), schemas.TAG_COLUMNS),
     }
     history = {RATINGS: ratings, TAGS: tags}
-    to_stage = {MOVIES: upserted, QUARANTINE: _quarantine(checked)}
+    to_stage = {MOVIES: upserted, QUARANTINE: quarantine(checked)}
     for name, rows in added.items():
         to_stage[name] = rows if incremental else history[name].select(*rows.columns).unionByName(rows)
     staged = store.stage_many(to_stage, cluster_by=CLUSTER_BY)
@@ -240,11 +240,11 @@ def run_tag_merge(spark: SparkSession, store: TableStore, tag_lines: DataFrame)
 
 
 def _append_feed(spark, store, table, dataset, lines, schema) -> DataFrame:
-    checked = _check_feeds(store, {dataset: lines})
+    checked = check_feeds(store, {dataset: lines})
     stored = store.read(table, schema)
     new = merge.new_rows(stored, feeds.good_rows(checked[dataset], dataset), schema.fieldNames())
     staged = store.stage_many(
-        {table: new, QUARANTINE: _quarantine(checked)}, cluster_by=CLUSTER_BY, range_partition=False
+        {table: new, QUARANTINE: quarantine(checked)}, cluster_by=CLUSTER_BY, range_partition=False
     )
     store.commit({table: store.segments(table) + [staged[table]], QUARANTINE: [staged[QUARANTINE]]})
     return store.read(table, schema)
@@ -257,10 +257,10 @@ def run_catalog_upsert(spark: SparkSession, store: TableStore, movie_lines: Data
     table and the quarantine commit together. Returns the merged rows with
     ``source`` saying whether each came from the feed or the catalogue.
     """
-    checked = _check_feeds(store, {feeds.MOVIES: movie_lines})
+    checked = check_feeds(store, {feeds.MOVIES: movie_lines})
     rows = feeds.good_rows(checked[feeds.MOVIES], feeds.MOVIES, keep_arrival=True)
     merged = merge.upsert_movies(catalog.canonical_movies(store.read(MOVIES, schemas.MOVIE)), rows)
-    staged = store.stage_many({"movies_upserted": merged, QUARANTINE: _quarantine(checked)})
+    staged = store.stage_many({"movies_upserted": merged, QUARANTINE: quarantine(checked)})
     written = spark.read.parquet(store.segment_path("movies_upserted", staged["movies_upserted"]))
     movie_seg = store.stage(MOVIES, written.select(*schemas.MOVIE_COLUMNS), cluster_by=CLUSTER_BY[MOVIES])
     store.commit({MOVIES: [movie_seg], QUARANTINE: [staged[QUARANTINE]]})

@@ -11,8 +11,12 @@ now make up that table. Readers follow the newest committed manifest.
 * A job stopped midway never commits; readers keep the previous tables and a
   rerun writes and commits again.
 
-Segments that no manifest mentions any more are left in place for a retention
-policy outside the job.
+* Deleting rows rewrites only the files that hold them: the commit lists a
+  touched segment's other files one by one, next to a segment of what was kept.
+
+Files that no manifest mentions any more are left in place for a retention
+policy outside the job, except those that a store object wrote itself and is
+asked to drop.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +50,11 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _local(path: str) -> str:
+    """A path without the different ways to write the scheme of a local file."""
+    return "/" + path.removeprefix("file:").lstrip("/") if path.startswith(("file:", "/")) else path
+
+
 class TableStore:
     """Tables kept as committed lists of Parquet (or text) segments under one root."""
 
@@ -53,6 +63,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[str, tuple[list[str], str]] | None = {} if new else None
+        self._written: set[str] = set()
 
     def segment_path(self, name: str, segment: str) -> str:
         if "/" in segment:
@@ -96,6 +107,7 @@ class TableStore:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.save(self.segment_path(name, segment))
+        self._written.add(self.segment_path(name, segment))
         return segment
 
     def stage_many(
@@ -192,6 +204,42 @@ class TableStore:
         self.commit({name: [segment]}, formats={name: fmt})
         return segment
 
+    def stage_without(self, name: str, gone: Column, cluster_by: str | None = None) -> tuple[list[str], list[str]]:
+        """Table ``name`` without the rows for which ``gone`` is true: (its new segments, files they supersede).
+
+        Only files that hold such rows are read in full and written anew; the
+        result must still be committed. A table without such rows keeps its segments.
+        """
+        fmt = self.manifest()[name][1]
+        rows = self.read(name).where(gone).select("_metadata.file_path").distinct()
+        holding = {unquote(r[0]) for r in rows.collect()}
+        if not holding:
+            return self.segments(name), []
+        segments, superseded = [], []
+        for segment in self.segments(name):
+            path = self.segment_path(name, segment)
+            files = [unquote(f) for f in self.spark.read.format(fmt).load(path).inputFiles()]
+            touched = [f for f in files if _local(f) in {_local(h) for h in holding}]
+            segments += [f for f in files if f not in touched] if touched else [segment]
+            superseded += touched
+        kept = self.spark.read.format(fmt).load(superseded).where(~F.coalesce(gone, F.lit(False)))
+        return [*segments, self.stage(name, kept, cluster_by=cluster_by, fmt=fmt)], superseded
+
+    def drop(self, files: list[str]) -> list[str]:
+        """Delete superseded ``files`` that this object wrote; returns those it did not, for a retention policy.
+
+        Call it after the commit that stopped listing them.
+        """
+        own = tuple(_local(path) + "/" for path in self._written)
+        foreign = []
+        for file in files:
+            if not _local(file).startswith(own):
+                foreign.append(file)
+                continue
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(file)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, False)
+        return foreign
+
     def segments(self, name: str) -> list[str]:
         entry = self.manifest().get(name)
         return list(entry[0]) if entry else []
