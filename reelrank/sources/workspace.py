@@ -7,6 +7,7 @@ local session without that setting gets a temporary folder of its own.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,3 +40,13 @@ def checkpoint(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files of finished work now.
+
+    Spark deletes them when the driver's garbage collector finds that nothing
+    refers to them any more, which by default happens every half an hour or so.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
