@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.text_arrays import SpanHasher, Texts, mix, shingles
-from reelrank.sources.workspace import checkpoint
+from reelrank.sources.workspace import checkpoint, clean_up
 
 WORDS = 5
 MIN_PERCENT = 75
@@ -36,12 +36,15 @@ MIN_PERCENT = 75
 # within one pair of sets, where 56 bits tell n-grams apart as well as 64 do.
 NGRAM_BITS = 56
 # How many n-grams a task gathers before it hands them to the fragments.
-FLUSH_NGRAMS = 3_000_000
+FLUSH_NGRAMS = 1_000_000
+# Bytes of text worked on together: temporary arrays take some 50 times as much.
+PIECE_BYTES = 500_000
 # A set's n-grams are kept in this many parts, over which overlaps are summed.
 PARTS = 8
-# With how many sets the members of a large group are compared, before all
-# remaining pairs of different groups are.
+# With how many sets the members of a large group are compared in each round,
+# before all remaining pairs of different groups are.
 HUBS = 32
+HUB_ROUNDS = 2
 
 
 def _set_key(ngrams: np.ndarray) -> np.int64:
@@ -69,7 +72,7 @@ def shingle_sets(documents: DataFrame, key: str, text: str, words: int = WORDS)
         hasher = SpanHasher()
         for batch in batches:
             sizes, keys = [], []
-            for _, piece in Texts.of(batch.column(1)).pieces():
+            for _, piece in Texts.of(batch.column(1)).pieces(PIECE_BYTES):
                 sets = shingles(piece.lower(), hasher, words)
                 sizes += [len(s) for s in sets]
                 keys += [_set_key(s) for s in sets]
@@ -119,7 +122,7 @@ def _fragments(documents: DataFrame, text: str, words: int, fragments: int) -> D
 
         names = ["fragment", "ngrams", "places", "sets", "sizes"]
         for batch in batches:
-            for _, piece in Texts.of(batch.column(0)).pieces():
+            for _, piece in Texts.of(batch.column(0)).pieces(PIECE_BYTES):
                 for s in shingles(piece.lower(), hasher, words):
                     if len(s):
                         k = int(_set_key(s))
@@ -206,9 +209,10 @@ def _candidates(percent: int):
             probe = np.arange(b - a) < prefix
             for p in np.unique(part):
                 own = part == p
-                rows.append((keys[a], n, int(p), ngrams[a:b][own].view(np.int64), ngrams[a:b][own & probe].view(np.int64)))
+                # The n-grams to find partners by stand first.
+                rows.append((keys[a], n, int(p), ngrams[a:b][own].view(np.int64), int((own & probe).sum())))
         columns = list(zip(*rows)) or [()] * 5
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int32()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["set_key", "n", "part", "ngrams", "probes"])
 
     return run
@@ -240,18 +244,26 @@ def linked_sets(documents: DataFrame, text: str = "text", words: int = WORDS, pe
     )
     sets = checkpoint(
         shared.groupBy("group").applyInArrow(
-            _candidates(percent), "set_key long, n int, part int, ngrams array<long>, probes array<long>"
+            _candidates(percent), "set_key long, n int, part int, ngrams array<long>, probes int"
         )
     )
-    probes = checkpoint(sets.select("set_key", "n", F.explode("probes").alias("ngram")))
-    alone = probes.select("set_key").distinct().withColumn("component", F.col("set_key"))
-    # The sets in an n-gram's list meet one of them, the same in many lists.
-    listed = _lists(probes, alone)
-    slot = F.pmod("ngram", F.lit(HUBS))
-    hub = listed.groupBy("ngram").agg(F.min_by("set_key", F.xxhash64(slot, "set_key")).alias("hub"))
-    met = listed.join(hub, "ngram").where("set_key != hub")
-    links = checkpoint(_linked(_pairs(met, "set_key", "hub"), sets, percent))
-    groups = _relabel(alone, links)
+    # Everything from here on starts from the sets, so what led to them may go.
+    clean_up(spark)
+    probes = checkpoint(sets.select("set_key", "n", F.explode(F.slice("ngrams", 1, F.col("probes"))).alias("ngram")))
+    groups = probes.select("set_key").distinct().withColumn("component", F.col("set_key"))
+    # The sets in an n-gram's list meet one of them, the same in many lists, and
+    # then another one if groups are left.
+    links = None
+    for seed in range(HUB_ROUNDS):
+        listed = _lists(probes, groups)
+        slot = F.pmod("ngram", F.lit(HUBS))
+        hub = F.min_by(F.struct(F.col("set_key").alias("hub"), F.col("component").alias("hub_component")), F.xxhash64(F.lit(seed), slot, "set_key"))
+        met = listed.join(listed.groupBy("ngram").agg(hub.alias("met")).select("ngram", "met.*"), "ngram")
+        found = checkpoint(_linked(_pairs(met.where("component != hub_component"), "set_key", "hub"), sets, percent))
+        links = found if links is None else links.union(found)
+        if found.isEmpty():
+            break
+        groups = _relabel(groups, links)
     # What is left: all pairs of sets from different groups whose sketches allow
     # a link. The largest group in a list is only ever met by members of the others.
     listed = checkpoint(_lists(probes, groups).join(_sketches(sets), "set_key"))
