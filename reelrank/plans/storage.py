@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ from reelrank.sql import register_rating_views
 TABLE_ROUNDTRIP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log"
 MOVIE_RATING_LOOKUP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log WHERE mid = 12"
 USER_RATING_LOOKUP_SQL = "SELECT uid, mid, score, \"timestamp\" FROM rating_log WHERE uid = 1"
+TWO_KEY_LOOKUP_SQL = " UNION ALL ".join(
+    f"SELECT '{lookup}' AS lookup, '{dataset}' AS dataset, uid, mid, {score} AS score, {tag} AS tag, \"timestamp\" "
+    f"FROM {table} WHERE {key}"
+    for lookup, key in (("user", "uid = 1"), ("movie", "mid = 12"))
+    for dataset, table, score, tag in (("ratings", "rating_log", "score", "NULL"), ("tags", "tag_log", "NULL", "tag"))
+)
 CATALOG_PUBLISH_SQL = f"SELECT {', '.join(schemas.MOVIE_COLUMNS)} FROM movie_catalog"
 
 SEARCH_BULK = "search_bulk"
@@ -54,6 +62,30 @@ def user_rating_lookup(spark: SparkSession, data_dir: str, uid: int = 1) -> Data
     return clustered_lookup(spark, inputs.ratings(spark, data_dir), "uid", uid, store)
 
 
+def both_keys(store: TableStore, uid: int, mid: int) -> DataFrame:
+    """Stored ratings and tags of one user and of one movie: (lookup, dataset, uid, mid, score, tag, timestamp)."""
+    found = []
+    for lookup, key in (("user", F.col("uid") == F.lit(uid)), ("movie", F.col("mid") == F.lit(mid))):
+        for dataset, schema in ((jobs.RATINGS, schemas.RATING), (jobs.TAGS, schemas.TAG)):
+            rows = store.read(dataset, schema).where(key)
+            for column, kind in (("score", "double"), ("tag", "string")):
+                if column not in rows.columns:
+                    rows = rows.withColumn(column, F.lit(None).cast(kind))
+            found.append(rows.select(F.lit(lookup).alias("lookup"), F.lit(dataset).alias("dataset"), "uid", "mid", "score", "tag", "timestamp"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def two_key_lookup(spark: SparkSession, data_dir: str, uid: int = 1, mid: int = 12) -> DataFrame:
+    """Look up a user and a movie in one copy of each table, laid out for both keys."""
+    store = TableStore(spark, fresh_folder(spark, "two-keys"), new=True)
+    keys = ("uid", "mid")
+    store.replace(
+        {jobs.RATINGS: inputs.ratings(spark, data_dir), jobs.TAGS: inputs.tags(spark, data_dir)},
+        cluster_by={jobs.RATINGS: keys, jobs.TAGS: keys},
+    )
+    return both_keys(store, uid, mid)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = catalog.canonical_movies(inputs.movies(spark, data_dir))
     return export.search_documents(movies, catalog.movie_tags(inputs.tags(spark, data_dir)))

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.operators.layout import CURVE, with_curve
 from reelrank.sources.tables import conform
 
 COMMITS = "_commits"
@@ -82,7 +83,7 @@ class TableStore:
         name: str,
         df: DataFrame,
         segment: str | None = None,
-        cluster_by: str | None = None,
+        cluster_by: str | tuple[str, ...] | None = None,
         fmt: str = "parquet",
         max_records_per_file: int | None = None,
         range_partition: bool = True,
@@ -93,16 +94,21 @@ class TableStore:
         With ``cluster_by`` rows are range-partitioned and sorted on that key, so
         each file covers a narrow key range and Parquet min/max statistics let a
         lookup by that key skip the other files. A hash of the row splits the
-        ranges further, so that a key with very many rows gets several files. A small appended segment can
+        ranges further, so that a key with very many rows gets several files.
+        Several keys are laid out along a space-filling curve, which serves
+        lookups by any of them. A small appended segment can
         skip the range partitioning (and its sampling pass) with
         ``range_partition=False``: sorted files still let row groups be skipped.
         ``fmt`` is any format Spark can write; ``options`` go to its writer unchanged.
         """
         segment = segment or new_version()
         if cluster_by is not None:
+            columns = df.columns
+            if isinstance(cluster_by, tuple):
+                df, cluster_by = with_curve(df, cluster_by), CURVE
             if range_partition:
-                df = df.repartitionByRange(F.col(cluster_by), F.xxhash64(*df.columns))
-            df = df.sortWithinPartitions(cluster_by)
+                df = df.repartitionByRange(F.col(cluster_by), F.xxhash64(*columns))
+            df = df.sortWithinPartitions(cluster_by).select(*columns)
         writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -113,7 +119,7 @@ class TableStore:
     def stage_many(
         self,
         tables: dict[str, DataFrame],
-        cluster_by: dict[str, str] | None = None,
+        cluster_by: dict[str, str | tuple[str, ...]] | None = None,
         formats: dict[str, str] | None = None,
         parallelism: int = 4,
         range_partition: bool = True,
@@ -183,7 +189,7 @@ class TableStore:
     def replace(
         self,
         tables: dict[str, DataFrame],
-        cluster_by: dict[str, str] | None = None,
+        cluster_by: dict[str, str | tuple[str, ...]] | None = None,
         formats: dict[str, str] | None = None,
         options: dict[str, dict[str, str]] | None = None,
     ) -> dict[str, str]:
