@@ -10,6 +10,7 @@ from reelrank.operators import feeds
 from reelrank.operators.realtime import recent_ratings
 from reelrank.plans import inputs, streams
 from reelrank.streaming import ingest, recent, statistics
+from reelrank.streaming.sources import text_lines
 from tests.oracle import assert_same, duck, spark_rows
 
 
@@ -50,6 +51,21 @@ def test_movie_statistics_in_any_order_and_after_a_stop(spark, data_root):
     assert ingest.quarantined(spark, out, feeds.RATINGS).count() > 0
 
 
+def test_raw_text_files(spark):
+    deliveries, out = folder(), folder()
+    with open(f"{deliveries}/a.csv", "wb") as f:
+        # A mark opens the file; a second one, and one further on, belong to the text.
+        f.write("\ufeff1,2,3,4\r\n5,6,.5,8\r9,9,1,1,web\n\n\ufeff1,2,3,4\n7,7,7,7".encode())
+    ingest.run_feed_ingest(spark, text_lines(spark, deliveries), out, feeds.RATINGS)
+    with open(f"{deliveries}/b.csv", "wb") as f:
+        f.write("\ufeff\ufeff1,2,3,4\n1,2,3,4\n".encode())
+    for _ in range(2):
+        ingest.run_feed_ingest(spark, text_lines(spark, deliveries), out, feeds.RATINGS)
+    found = ingest.ingested_ratings(spark, out).select("uid", "mid", "score", "timestamp")
+    assert spark_rows(found) == [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, 0.5, 8), (7, 7, 7.0, 7), (9, 9, 1.0, 1)]
+    assert ingest.quarantined(spark, out, feeds.RATINGS).count() == 3
+
+
 def test_recent_ratings_keep_large_numbers(spark):
     big, late = 2**60 + 1, 2**62 + 1
     history = spark.createDataFrame([(1, big, 4.0, late), (1, 7, 3.0, None), (2, 8, 2.0, None)], schemas.RATING)
