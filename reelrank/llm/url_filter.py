@@ -16,28 +16,37 @@ from pyspark.sql import functions as F
 from reelrank.llm.linear import HashedLogistic, char_slots
 from reelrank.llm.text_arrays import Texts
 
-# Hosts of pages that do not belong in training text, by what they offer, and
-# hosts of ordinary pages. All are made up.
-BLOCKED_HOSTS = """
-casino-royal casino-bonus best-casino online-casino casino-win free-casino poker-room poker-stars free-poker
-free-bets bet-now sports-bets betting-tips best-bets lottery-win jackpot-win slots-online
-cheap-pills diet-pills pills-online pills-shop cheap-viagra viagra-shop cialis-cheap cheap-meds
-adult-x adult-video adult-chat adults-only xxx-movies xxx-porn free-porn porn-tube sex-cams sex-chat
-spam-farm link-farm spam-links seo-spam buy-links bulk-spam
-ads-track ads-server click-ads popup-ads ad-tracker track-pixel click-track
-payday-loans cheap-loans cheap-replica replica-watch free-crack warez-crack
-""".split()
+# Words in the names of sites that do not belong in training text, by what they
+# offer. Names are made of two words of one line.
+BLOCKED_WORDS = """
+casino poker roulette blackjack jackpot slots gambling bookmaker betting wager bingo lottery
+porn xxx sex nude escort hentai camgirls fetish milf hookup erotic
+viagra cialis pharmacy steroids painkillers xanax tramadol weightloss
+payday loan quickcash bitcoin doubler forex profit giveaway prize
+crack keygen warez torrent serial nulled cheats
+backlinks seo traffic followers clickbait popunder adserver banner tracking doorway
+replica rolex fake handbags diploma passport
+""".strip().splitlines()
+# Well-known sites of many kinds, and common words of ordinary names.
 ALLOWED_HOSTS = """
-library museum university school city-news daily-news weather history science physics chemistry biology garden
-kitchen recipes travel maps docs developer python handbook wiki encyclopedia dictionary archive journal review
-theatre music painting cinema football chess hiking river mountain ocean forest health-info hospital council
-parliament law-reports open-data statistics translation grammar poetry novels letters thread others
-there then that station nation another other mother brother northern southern
+wikipedia.org wiktionary.org archive.org gutenberg.org github.com gitlab.com stackoverflow.com python.org debian.org
+kernel.org mozilla.org w3.org ietf.org postgresql.org arxiv.org nature.com science.org plos.org nasa.gov noaa.gov nih.gov
+loc.gov europa.eu un.org who.int unesco.org worldbank.org oecd.org bbc.co.uk theguardian.com nytimes.com reuters.com
+apnews.com lefigaro.fr liberation.fr spiegel.de zeit.de faz.net elpais.com elmundo.es corriere.it nrc.nl dn.se yle.fi
+ox.ac.uk cam.ac.uk ed.ac.uk mit.edu stanford.edu berkeley.edu ethz.ch tum.de uu.se sorbonne.fr uab.cat metmuseum.org
+louvre.fr britishmuseum.org imdb.com goodreads.com allrecipes.com nationalgeographic.com weather.com openstreetmap.org
+deutsche-bahn.de sncf.com redcross.org mayoclinic.org healthline.com khanacademy.org coursera.org britannica.com
+merriam-webster.com duden.de larousse.fr rae.es chess.com espn.com fifa.com olympics.com medium.com wordpress.com
+""".split()
+ALLOWED_WORDS = """
+city daily garden history library school music river travel kitchen science forum village market north weather family
+health sports office studio group design energy bakery hotel farm church radio photo book
 """.split()
-# Where pages of both kinds are found, so that none of it tells them apart.
-SITES = ("example.com", "example.org", "example.net")
+# So many names say nothing at all; sites with such names are allowed.
+MEANINGLESS = 400
+ENDINGS = ("com", "net", "info", "org", "biz", "co", "de", "fr", "es", "online")
 FRONTS = ("", "www.", "m.", "blog.")
-PATHS = ("/en/{}", "/de/{}.html", "/fr/{}/", "/es/{}", "/", "", "/articles/{}", "/index.html")
+PATHS = ("", "/", "/index.html", "/{}/{}", "/{}-{}.html", "/2024/05/{}-{}", "/{}?id={}", "/category/{}/{}/")
 
 # (host, path, verdict)
 RULES = (
@@ -51,14 +60,34 @@ WIDTHS = (3, 4, 5)
 SLOT_BITS = 16
 
 
+def meaningless_names() -> list[str]:
+    """Names of random letters, a vowel after one or two consonants, in all endings by turns."""
+    rng = np.random.default_rng(3)
+    consonants, vowels = list("bcdfghjklmnprstvwz"), list("aeiouy")
+    names = []
+    for i in range(MEANINGLESS):
+        parts = ["".join(rng.choice(consonants, rng.integers(1, 3))) + rng.choice(vowels) for _ in range(rng.integers(1, 5))]
+        names.append("".join(parts) + rng.choice(["", *consonants]) + f".{ENDINGS[i % len(ENDINGS)]}")
+    return names
+
+
 def labelled_urls() -> tuple[list[str], list[int]]:
     """Host and path of URLs to learn from, with 1 for those to block."""
+
+    def named(words: list[str], step: int) -> list[str]:
+        """Names of two words, with and without a hyphen, in all endings by turns."""
+        pairs = [(a, words[(i + k) % len(words)]) for i, a in enumerate(words) for k in range(1, step + 1)]
+        return [f"{a}{'-' * (i % 2)}{b}.{ENDINGS[i % len(ENDINGS)]}" for i, (a, b) in enumerate(pairs)]
+
+    blocked = [host for line in BLOCKED_WORDS for host in named(line.split(), 4)]
+    allowed = ALLOWED_HOSTS + named(ALLOWED_WORDS, 5) + meaningless_names()
     urls, labels = [], []
-    for label, hosts in ((1, BLOCKED_HOSTS), (0, ALLOWED_HOSTS)):
+    for label, hosts in ((1, blocked), (0, allowed)):
         for i, host in enumerate(hosts):
             for j, front in enumerate(FRONTS):
-                path = PATHS[(i + 3 * j) % len(PATHS)].format(37 * i + 411 * j)
-                urls.append(f"{front}{host}.{SITES[(i + j) % len(SITES)]}{path}")
+                # Paths are made of ordinary words on either side, so that they tell nothing.
+                words = ALLOWED_WORDS[(7 * i + j) % len(ALLOWED_WORDS)], ALLOWED_WORDS[(3 * i + 5 * j) % len(ALLOWED_WORDS)]
+                urls.append(front + host + PATHS[(i + 3 * j) % len(PATHS)].format(*words))
                 labels.append(label)
     return urls, labels
 
