@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.operators import feeds
+from reelrank.operators import feeds, realtime
 from reelrank.operators.realtime import recent_ratings
 from reelrank.plans import inputs, streams
-from reelrank.streaming import ingest, recent, statistics
+from reelrank.streaming import ingest, live, recent, statistics
 from reelrank.streaming.sources import text_lines
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -75,3 +75,32 @@ def test_recent_ratings_keep_large_numbers(spark):
     recent.run_recent_ratings(spark, history, deliveries, out, k=2)
     added = spark.createDataFrame([(1, big + 2, 5.0, late + 2), (3, big, 1.5, late)], schemas.RATING)
     assert spark_rows(recent.current_lists(spark, out)) == spark_rows(recent_ratings(history.union(added), 2))
+
+
+def _suggestions(ratings, users, neighbours):
+    """What a batch run over all ratings suggests to the users who have rated since the start."""
+    ratings = ratings.join(users, "uid", "left_semi")
+    latest = recent_ratings(ratings, 3)
+    candidates = realtime.realtime_candidates(latest, neighbours, ratings)
+    return spark_rows(realtime.realtime_recommendations(latest, candidates, neighbours, 2))
+
+
+def test_live_suggestions_do_not_read_the_history_again(spark):
+    far = 2**40
+    near = [(1, 2, 0.9), (1, 3, 0.5), (1, far, 0.5), (2, 1, 0.9), (2, 3, 0.4), (3, 1, 0.5), (far, 1, 0.5), (far, 2, 0.2)]
+    neighbours = spark.createDataFrame(near, "mid long, neighbor long, similarity double")
+    old = [(7, 2, 4.0, 10), (7, 9, 1.0, None), (8, 1, 5.0, 10), (8, 3, 2.0, 11), (9, 1, 3.0, 5), (7, 2, 4.0, 10)]
+    history = spark.createDataFrame(old, schemas.RATING)
+    deliveries, out = folder(), folder()
+    # User 8 sees the list go, 10 is new, and 7 rates late, between two older ratings.
+    files = [["7,1,5,20", "8,2,1,12"], ["10,1,4.5,3", "7,3,2,9"], [f"8,{far},3,30", "10,4,1,2", "x,1,1,1"]]
+    everything, empty = history, history.limit(0)
+    for i, lines in enumerate(files):
+        rows = [(f"f{i}", n, line, None) for n, line in enumerate(lines)]
+        spark.createDataFrame(rows, schemas.FEED_LINE).coalesce(1).write.mode("append").parquet(deliveries)
+        # After the first batch the state knows all that is needed.
+        live.run_live_recommendations(spark, history if i == 0 else empty, neighbours, deliveries, out, k=3, n=2)
+        good = [tuple(float(v) if c == 2 else int(v) for c, v in enumerate(s.split(","))) for s in lines if s[0] != "x"]
+        everything = everything.union(spark.createDataFrame(good, schemas.RATING))
+        users = everything.exceptAll(history).select("uid").distinct()
+        assert spark_rows(live.current_recommendations(spark, out)) == _suggestions(everything, users, neighbours)
