@@ -21,6 +21,8 @@ STEP = 8
 EMBEDDING = 8
 FILTERS = 24
 LAGS = range(3, 41)
+# Rows between two texts: with the padding, more bytes than the longest lag.
+APART = LAGS[-1] // STEP
 EPOCHS = 8
 
 
@@ -39,8 +41,10 @@ class ByteNetwork:
         size = np.diff(texts.offsets)
         rows = size // STEP + 2
         first = np.concatenate(([0], np.cumsum(rows)))
-        data = np.zeros(int(first[-1]) * STEP, np.uint8)
-        move = np.repeat(first[:-1] * STEP - texts.offsets[:-1], size)
+        # Texts first stand so far apart that none is compared with the one before it.
+        start = np.concatenate(([0], np.cumsum(rows + APART)))
+        data = np.zeros(int(start[-1]) * STEP, np.uint8)
+        move = np.repeat(start[:-1] * STEP - texts.offsets[:-1], size)
         data[np.arange(len(texts.data)) + move] = texts.data
         words = data.reshape(-1, STEP)
         most = np.zeros(len(words), np.uint8)
@@ -50,7 +54,8 @@ class ByteNetwork:
             # Eight 0/1 bytes added at once: their sum ends up in the top byte.
             count = (same.view(np.uint64) * np.uint64(0x0101010101010101)) >> np.uint64(56)
             np.maximum(most, count.astype(np.uint8), out=most)
-        return words, most, first
+        own = np.arange(first[-1]) + np.repeat(start[:-1] - first[:-1], rows)
+        return words[own], most[own], first
 
     def pooled(self, blocks) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response in each text, and the chunk it comes from."""
