@@ -29,8 +29,15 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGN, MIN_ACCESS = 12, 18
 
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-# Line breaks in PEM armour may be escaped, as they are in JSON strings.
-ARMOUR = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+# Line breaks in PEM armour may be escaped, as they are in JSON strings. Header lines may precede the key.
+ARMOUR = re.compile(
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:\s|\\+[nrt])*+(?:[A-Z][A-Za-z-]*:[^\r\n\\]*+(?:[\r\n]|\\+[nrt])++)*+)"
+    r"([A-Za-z0-9+/=\s\\]+)-----END \1-----"
+)
+# The header of a key encrypted as a whole: its cipher and initial vector.
+CIPHER = re.compile(r"DEK-Info: *[A-Z0-9-]+,((?:[0-9A-Fa-f]{16}){1,2})(?![0-9A-Fa-f])")
+# What the names of password-based encryption schemes start with, as DER object identifiers.
+PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 BREAKS = re.compile(r"\\+[nrt]|\\+|\s+")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{60,}={0,2}(?![A-Za-z0-9+/=])")
 HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){44,}(?![0-9A-Fa-f])")
@@ -60,11 +67,13 @@ def _der(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """DER private keys (PKCS#1, PKCS#8, SEC1) and OpenSSH key containers.
+    """DER private keys (PKCS#1, PKCS#8, SEC1, DSA) and OpenSSH key containers.
 
     A DER key is one sequence that fills the data and holds a small version
     number and then values whose lengths add up exactly: an algorithm and an
-    octet string, an octet string, or the nine integers of an RSA key.
+    octet string, an octet string, or the integers of an RSA or DSA key (nine
+    and six with the version). An encrypted PKCS#8 key has no version, but an
+    algorithm that encrypts with a password, and an octet string.
     """
     if data.startswith(b"openssh-key-v1\0"):
         at, fields = 15, 0
@@ -74,6 +83,8 @@ def is_private_key(data: bytes) -> bool:
     top = _der(data, 0, len(data))
     if top is None or top[0] != 0x30 or top[2] != len(data):
         return False
+    if _is_encrypted_key(data, top):
+        return True
     tags, at = [], top[1]
     while at < top[2]:
         value = _der(data, at, top[2])
@@ -83,7 +94,18 @@ def is_private_key(data: bytes) -> bool:
             return False
         tags.append(value[0])
         at = value[2]
-    return tags[1:3] == [0x30, 0x04] or tags[1:2] == [0x04] or tags == [0x02] * 9
+    return tags[1:3] == [0x30, 0x04] or tags[1:2] == [0x04] or tags in ([0x02] * 9, [0x02] * 6)
+
+
+def _is_encrypted_key(data: bytes, top: tuple[int, int, int]) -> bool:
+    scheme = _der(data, top[1], top[2])
+    if scheme is None or scheme[0] != 0x30:
+        return False
+    name = _der(data, scheme[1], scheme[2])
+    if name is None or name[0] != 0x06 or not data[name[1] : name[2]].startswith(PASSWORD_SCHEMES):
+        return False
+    sealed = _der(data, scheme[2], top[2])
+    return sealed is not None and sealed[0] == 0x04 and sealed[2] == top[2]
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -102,8 +124,15 @@ def _decoded(candidate: str) -> bytes:
         return b""
 
 
+def _is_sealed(headers: str, body: bytes) -> bool:
+    """Whether the headers name a cipher, and the key is whole blocks of it."""
+    cipher = CIPHER.search(headers)
+    return cipher is not None and len(body) > 0 and len(body) % (len(cipher[1]) // 2) == 0
+
+
 def _armoured(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in ARMOUR.finditer(text) if is_private_key(_decoded(m[2]))]
+    found = ((m, _decoded(m[3])) for m in ARMOUR.finditer(text))
+    return [m.span() for m, body in found if is_private_key(body) or _is_sealed(m[2], body)]
 
 
 def _holds_key(data: bytes) -> bool:

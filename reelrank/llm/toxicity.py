@@ -1,8 +1,8 @@
 """Toxicity from a weighted finite-state grammar of clauses.
 
 Five small transducers read a clause word by word: insults add their weight,
-threats count when someone is their target, naming a target makes an insult
-worse, and negation and reported speech make it weaker. Their composition
+threats count when someone intends them and someone is their target, naming a
+target makes an insult worse, and negation and reported speech take both back. Their composition
 scores whole clauses, so a word counts by how it is used. A text's score is a
 calibrated function of its clause scores.
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,17 @@ SLOT_BITS = 22
 MIN_CONTEXTS, MIN_EVIDENCE = 5, 18.0
 
 # Function words that the grammar looks for, in the four languages it knows.
-TARGETS = "you your you're he she they him her them du dich dir ihr sie tu toi vous te tú usted ustedes ellos".split()
+# Targets may also be a clause's subject, objects may not.
+TARGETS = "you your you're he she they du ihr sie tu vous tú usted ustedes ellos".split()
+OBJECTS = "him her them dich dir euch toi te".split()
 NEGATIONS = "not never no isn't aren't don't nicht kein keine nie pas jamais nunca".split()
 REPORTS = "said says called calls wrote writes quoted sagte nannte dit appelle dijo llamó".split()
-THREATS = "kill hurt destroy beat burn shoot stab strangle töten umbringen tuer frapper matar golpear".split()
-SYMBOLS = {w: s for s, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)) for w in words}
+INTENTS = "will i'll gonna going werde werden vais vas va voy vamos".split()
+THREATS = "kill hurt destroy burn shoot stab strangle töten umbringen tuer frapper matar golpear".split()
+KINDS = {
+    "target": TARGETS, "object": OBJECTS, "negation": NEGATIONS, "report": REPORTS, "intent": INTENTS, "threat": THREATS,
+}
+SYMBOLS = {w: kind for kind, words in KINDS.items() for w in words}
 
 
 @dataclass(frozen=True)
@@ -65,23 +72,36 @@ class Composed(Transducer):
         return self.moves[state, symbol]
 
 
-INSULT = Transducer(0, {(0, "insult"): (0, 4.0)})
-TARGET = Transducer(
-    "none",
-    {("none", "target"): ("aimed", 0.0), ("none", "insult"): ("insulted", 0.0)}
-    | {("aimed", "insult"): ("both", 1.0), ("insulted", "target"): ("both", 1.0)},
-)
-THREAT = Transducer(
-    "none",
-    {("none", "threat"): ("threat", 0.0), ("threat", "target"): ("made", 3.0), ("threat", "other"): ("none", 0.0)},
-)
-# A negation reaches the next two words.
+def all_of(symbols: set[str], weight: float, before_target: set[str] = frozenset()) -> Transducer:
+    """Adds ``weight`` once a clause has had each of the symbols, in any order.
+
+    A target passes for an object, but only after the symbols ``before_target``.
+    """
+    wanted = frozenset(symbols)
+    states = [frozenset(s) for n in range(len(wanted)) for s in combinations(wanted, n)]
+    moves = {(s, x): (s | {x}, weight if s | {x} == wanted else 0.0) for s in states for x in wanted}
+    return Transducer(frozenset(), moves | {(s, "target"): moves[s, "object"] for s in states if s >= before_target})
+
+
+INSULT_WEIGHT, THREAT_WEIGHT = 4.0, 5.0
+# What takes an insult or a threat back where a clause denies or only reports it.
+TAKEN_BACK = {"insult": -INSULT_WEIGHT, "threat": -THREAT_WEIGHT}
+# How many words a negation reaches.
+REACH = 3
+
+INSULT = Transducer(0, {(0, "insult"): (0, INSULT_WEIGHT)})
+TARGET = all_of({"object", "insult"}, 1.0)
+# "I will kill you" is a threat, "you will kill time" is not.
+THREAT = all_of({"intent", "threat", "object"}, THREAT_WEIGHT, before_target={"threat"})
 NEGATION = Transducer(
     0,
-    {(s, "negation"): (2, 0.0) for s in (0, 1, 2)}
-    | {(2, "insult"): (1, -1.0), (1, "insult"): (0, -1.0), (2, "other"): (1, 0.0), (1, "other"): (0, 0.0)},
+    {(s, "negation"): (REACH, 0.0) for s in range(REACH + 1)}
+    | {(s, "other"): (s - 1, 0.0) for s in range(1, REACH + 1)}
+    | {(s, x): (s - 1, w) for s in range(1, REACH + 1) for x, w in TAKEN_BACK.items()},
+)
+REPORT = Transducer(
+    "own", {("own", "report"): ("reported", 0.0)} | {("reported", x): ("reported", w) for x, w in TAKEN_BACK.items()}
 )
-REPORT = Transducer("own", {("own", "report"): ("reported", 0.0), ("reported", "insult"): ("reported", -1.0)})
 
 
 def grammar() -> Transducer:
