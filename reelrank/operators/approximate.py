@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.operators.ranking import top_per_group
 from reelrank.sources.workspace import checkpoint
 from reelrank.operators.similarity import (
     BLOCK_ROWS,
     DENSE,
-    _CANDIDATES,
     _blocked_candidates,
     _distinct_vectors,
     _expand,
@@ -31,6 +31,7 @@ from reelrank.operators.similarity import (
 )
 
 PROBES = 8
+DISTANCES = 1_000_000
 SEED = 42
 
 
@@ -52,12 +53,13 @@ def approximate_cosine_neighbours(
     """Top-``k`` cosine neighbours found within shared k-means cells: (id, rank, neighbor, similarity)."""
     prepared = checkpoint(_prepare_dense(vectors, id_col, vec_col))
     distinct, members = _distinct_vectors(prepared, ["vec", "dim"], k + 1)
+    double = F.col("vec").cast("array<double>")
     unit = checkpoint(distinct).withColumn(
-        "unit", F.transform("vec", lambda x: x / F.sqrt(F.aggregate("vec", F.lit(0.0), lambda a, y: a + y * y)))
+        "unit", F.transform(double, lambda x: x / F.sqrt(F.aggregate(double, F.lit(0.0), lambda a, y: a + y * y)))
     )
     dims = [r["dim"] for r in unit.select("dim").distinct().collect()]
     if not dims:
-        return _expand(vectors.sparkSession.createDataFrame([], _CANDIDATES), members, k).withColumnRenamed("id", id_col)
+        return _expand(vectors.sparkSession.createDataFrame([], "gid long, neighbor long, similarity double"), members, k).withColumnRenamed("id", id_col)
     parts = []
     for dim in dims:
         part = unit.where(F.col("dim") == dim)
@@ -77,6 +79,10 @@ def approximate_cosine_neighbours(
         filed = filed.unionByName(p)
     filed = checkpoint(filed)
     cands = _blocked_candidates(filed, DENSE, ["dim", "cell"], k + 1, min_similarity, block_rows)
+    # A pair may share several cells.
+    cands = top_per_group(
+        cands.dropDuplicates(["gid", "neighbor"]), "gid", [F.desc("similarity"), F.asc("neighbor")], k + 1, "_r"
+    ).drop("_r")
     return _expand(cands, members, k).withColumnRenamed("id", id_col)
 
 
@@ -87,14 +93,20 @@ def _file_under_cells(part: DataFrame, centres: np.ndarray, probes: int) -> Data
     )
     keep = [f.name for f in part.schema.fields if f.name != "unit"]
 
+    # Distances held at a time, however many cells there are.
+    step = max(1, DISTANCES // len(centres))
+    lengths = (centres**2).sum(axis=1)
+
+    def cells(vectors):
+        units = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+        # Squared distances less the unit vector's own length, which all cells share.
+        return np.argsort(lengths - 2 * units @ centres.T, axis=1)[:, :probes]
+
     def nearest(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            units = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["unit"]])
-            # Squared distances less the unit vector's own length, which all cells share.
-            dist = (centres**2).sum(axis=1) - 2 * units @ centres.T
-            best = np.argsort(dist, axis=1)[:, :probes]
+            best = np.concatenate([cells(pdf["unit"].iloc[i : i + step]) for i in range(0, len(pdf), step)])
             rows = pdf[keep].loc[pdf.index.repeat(probes)].reset_index(drop=True)
             rows["cell"] = best.reshape(-1).astype(np.int32)
             yield rows
