@@ -104,3 +104,20 @@ def test_live_suggestions_do_not_read_the_history_again(spark):
         everything = everything.union(spark.createDataFrame(good, schemas.RATING))
         users = everything.exceptAll(history).select("uid").distinct()
         assert spark_rows(live.current_recommendations(spark, out)) == _suggestions(everything, users, neighbours)
+
+
+@pytest.mark.parametrize("job", ["recent"])
+def test_users_share_state_keys(spark, job):
+    """The number of calls to the state does not follow the number of users."""
+    history = spark.range(3000).selectExpr("id AS uid", "id % 7 AS mid", "3.0D AS score", "id AS timestamp")
+    deliveries, out = folder(), folder()
+    spark.createDataFrame([("f", n, f"{n},8,5,9999", None) for n in range(300)], schemas.FEED_LINE).write.mode("append").parquet(deliveries)
+    if job == "recent":
+        query = recent.start_recent_ratings(spark, history, deliveries, out, k=2)
+    else:
+        neighbours = spark.createDataFrame([(8, 9, 0.5)], "mid long, neighbor long, similarity double")
+        query = live.start_live_recommendations(spark, history, neighbours, deliveries, out, k=2)
+    query.awaitTermination()
+    assert 0 < query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] <= 300
+    found = recent.current_lists(spark, out) if job == "recent" else live.current_recommendations(spark, out)
+    assert found.count() == (3300 if job == "recent" else 300)
