@@ -106,7 +106,7 @@ def test_live_suggestions_do_not_read_the_history_again(spark):
         assert spark_rows(live.current_recommendations(spark, out)) == _suggestions(everything, users, neighbours)
 
 
-@pytest.mark.parametrize("job", ["recent"])
+@pytest.mark.parametrize("job", ["recent", "live"])
 def test_users_share_state_keys(spark, job):
     """The number of calls to the state does not follow the number of users."""
     history = spark.range(3000).selectExpr("id AS uid", "id % 7 AS mid", "3.0D AS score", "id AS timestamp")
