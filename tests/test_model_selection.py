@@ -40,6 +40,16 @@ def test_last_ratings_are_held_out(spark, scratch):
     assert stored.count() == len({r[0] for r in rows})
 
 
+def test_what_a_tested_model_has_shuffled_is_deleted(spark, monkeypatch):
+    rows = [(u, m, 1.0 + (u * m) % 5) for u in range(1, 13) for m in range(1, 9) if (u + m) % 3]
+    triples = spark.createDataFrame(rows, "uid long, mid long, score double")
+    cleaned = []
+    monkeypatch.setattr(cf, "clean_up", cleaned.append)
+    found = cf.compare_settings(triples, triples, [(2, 0.1), (3, 0.1)], parallelism=2)
+    assert all(error is not None for *_, error in found)
+    assert cleaned == [spark, spark]
+
+
 def test_ties_between_settings():
     assert cf.best_setting([(10, 0.1, 1.0), (5, 0.01, 1.0), (5, 1.0, 1.0), (20, 0.1, 2.0)]) == (5, 1.0)
     assert cf.best_setting([(5, 0.1, None)]) == (cf.RANK, cf.REG_PARAM)
