@@ -152,3 +152,25 @@ def test_cells_of_a_vector_do_not_depend_on_how_many_distances_are_held(spark, m
     whole = sorted(map(tuple, approximate._file_under_cells(rows.drop("vec"), centres, 4).collect()))
     monkeypatch.setattr(approximate, "DISTANCES", 30)
     assert len(whole) == 360 and whole == sorted(map(tuple, approximate._file_under_cells(rows.drop("vec"), centres, 4).collect()))
+
+
+def test_compared_rows_are_copied_in_compressed_batches(spark):
+    from reelrank.operators import partners
+
+    rows = spark.range(12000).selectExpr(
+        "id", "array(id % 50, 50 + id % 7, 60 + id % 3) as terms", "array(1.5D, 2.5D, 0.5D) as weights", "double(id % 11) as length"
+    ).coalesce(1)
+    packed = partners._packed(rows).toPandas()
+    assert len(packed) <= 4 and packed["batch"].map(len).sum() < 12000 * 12
+    found = [part for part in partners._unpacked(packed)]
+    assert sorted(i for part in found for i in part["id"]) == list(range(12000))
+    assert [part["length"].max() for part in found] == packed["length"].tolist()
+
+
+def test_large_ids_stay_exact(spark):
+    # Made-up ids that a double cannot tell apart.
+    first = 2**53
+    rows = [(first + i, t, 1.0 + i % 2) for i in range(4) for t in ("a", f"b{i // 2}")]
+    features = spark.createDataFrame(rows, "mid long, term string, weight double")
+    found = similarity.sparse_cosine_neighbours(features, k=10).collect()
+    assert {(r.mid, r.neighbor) for r in found} == {(first + i, first + j) for i in range(4) for j in range(4) if i != j}
