@@ -14,7 +14,7 @@ Overlaps are counted separately in every fragment and summed:
    others are counted by fragment and summed per pair.
 
 Equal sets count as one from the start. A large group of near copies is first
-tied together through a few of its members; afterwards only pairs from
+tied together through those of its members that changed least; afterwards only pairs from
 different groups are looked at, so a group never costs all its pairs, and no
 link between groups is missed.
 """
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.text_arrays import SpanHasher, Texts, mix, shingles
+from reelrank.llm.text_arrays import SMALL_PIECE_BYTES, SpanHasher, Texts, mix, shingles
 from reelrank.sources.workspace import checkpoint, clean_up
 
 WORDS = 5
@@ -37,12 +37,9 @@ MIN_PERCENT = 75
 NGRAM_BITS = 56
 # How many n-grams a task gathers before it hands them to the fragments.
 FLUSH_NGRAMS = 1_000_000
-# Bytes of text worked on together: temporary arrays take some 50 times as much.
-PIECE_BYTES = 500_000
 # A set's n-grams are kept in this many parts, over which overlaps are summed.
 PARTS = 8
-# With how many sets the members of a large group are compared, before all
-# remaining pairs of different groups are.
+# Equally good hubs of an n-gram's list are told apart in this many ways.
 HUBS = 32
 
 
@@ -71,7 +68,7 @@ def shingle_sets(documents: DataFrame, key: str, text: str, words: int = WORDS)
         hasher = SpanHasher()
         for batch in batches:
             sizes, keys = [], []
-            for _, piece in Texts.of(batch.column(1)).pieces(PIECE_BYTES):
+            for _, piece in Texts.of(batch.column(1)).pieces(SMALL_PIECE_BYTES):
                 sets = shingles(piece.lower(), hasher, words)
                 sizes += [len(s) for s in sets]
                 keys += [_set_key(s) for s in sets]
@@ -121,7 +118,7 @@ def _fragments(documents: DataFrame, text: str, words: int, fragments: int) -> D
 
         names = ["fragment", "ngrams", "places", "sets", "sizes"]
         for batch in batches:
-            for _, piece in Texts.of(batch.column(0)).pieces(PIECE_BYTES):
+            for _, piece in Texts.of(batch.column(0)).pieces(SMALL_PIECE_BYTES):
                 for s in shingles(piece.lower(), hasher, words):
                     if len(s):
                         k = int(_set_key(s))
@@ -209,10 +206,10 @@ def _candidates(percent: int):
             for p in np.unique(part):
                 own = part == p
                 # The n-grams to find partners by stand first.
-                rows.append((keys[a], n, int(p), ngrams[a:b][own].view(np.int64), int((own & probe).sum())))
-        columns = list(zip(*rows)) or [()] * 5
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int32()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["set_key", "n", "part", "ngrams", "probes"])
+                rows.append((keys[a], n, n - shared, int(p), ngrams[a:b][own].view(np.int64), int((own & probe).sum())))
+        columns = list(zip(*rows)) or [()] * 6
+        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int32()]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["set_key", "n", "own", "part", "ngrams", "probes"])
 
     return run
 
@@ -243,18 +240,16 @@ def linked_sets(documents: DataFrame, text: str = "text", words: int = WORDS, pe
     )
     sets = checkpoint(
         shared.groupBy("group").applyInArrow(
-            _candidates(percent), "set_key long, n int, part int, ngrams array<long>, probes int"
+            _candidates(percent), "set_key long, n int, own int, part int, ngrams array<long>, probes int"
         )
     )
     # Everything from here on starts from the sets, so what led to them may go.
     clean_up(spark)
-    probes = checkpoint(sets.select("set_key", "n", F.explode(F.slice("ngrams", 1, F.col("probes"))).alias("ngram")))
+    probes = checkpoint(sets.select("set_key", "n", "own", F.explode(F.slice("ngrams", 1, F.col("probes"))).alias("ngram")))
     alone = probes.select("set_key").distinct().withColumn("component", F.col("set_key"))
     # The sets in an n-gram's list meet one of them, the same in many lists.
     listed = _lists(probes, alone)
-    slot = F.pmod("ngram", F.lit(HUBS))
-    hub = listed.groupBy("ngram").agg(F.min_by("set_key", F.xxhash64(slot, "set_key")).alias("hub"))
-    met = listed.join(hub, "ngram").where("set_key != hub")
+    met = listed.join(_hubs(listed), "ngram").where("set_key != hub")
     links = checkpoint(_linked(_pairs(met, "set_key", "hub"), sets, percent))
     groups = _relabel(alone, links)
     # What is left: all pairs of sets from different groups whose sketches allow
@@ -266,6 +261,17 @@ def linked_sets(documents: DataFrame, text: str = "text", words: int = WORDS, pe
     return connected_components(links.union(_linked(pairs, sets, percent)))
 
 
+def _hubs(listed: DataFrame) -> DataFrame:
+    """(ngram, hub): of every n-gram's list the set that has the smallest share of n-grams to itself.
+
+    Near copies differ from each other by the changes of both. One that has hardly
+    changed is therefore similar to most of them, and few are left to be compared in pairs.
+    """
+    slot = F.pmod("ngram", F.lit(HUBS))
+    order = F.struct(F.col("own") / F.col("n"), F.xxhash64(slot, "set_key"))
+    return listed.groupBy("ngram").agg(F.min_by("set_key", order).alias("hub"))
+
+
 def _sketches(sets: DataFrame) -> DataFrame:
     """(set_key, shared, bits_0, ...): how many n-grams a set shares, and one word of parities for each part.
 
@@ -273,9 +279,9 @@ def _sketches(sets: DataFrame) -> DataFrame:
     most as many bits as there are n-grams that only one of them has.
     """
     flip = F.expr("aggregate(ngrams, 0L, (word, g) -> word ^ shiftleft(1L, int(g & 63L)))")
-    words = sets.select("set_key", "part", F.size("ngrams").alias("own"), flip.alias("word"))
+    words = sets.select("set_key", "part", F.size("ngrams").alias("size"), flip.alias("word"))
     return words.groupBy("set_key").agg(
-        F.sum("own").alias("shared"),
+        F.sum("size").alias("shared"),
         *(F.coalesce(F.max(F.when(F.col("part") == p, F.col("word"))), F.lit(0)).alias(f"bits_{p}") for p in range(PARTS)),
     )
 
@@ -290,8 +296,8 @@ def _may_link(percent: int) -> Column:
 
 
 def _lists(probes: DataFrame, groups: DataFrame) -> DataFrame:
-    """(ngram, set_key, n, component, largest) of the n-grams that sets of several groups look for."""
-    listed = probes.join(groups, "set_key").select("ngram", "set_key", "n", "component")
+    """(ngram, set_key, n, own, component, largest) of the n-grams that sets of several groups look for."""
+    listed = probes.join(groups, "set_key").select("ngram", "set_key", "n", "own", "component")
     largest = (
         listed.groupBy("ngram", "component").count()
         .groupBy("ngram")

@@ -17,6 +17,8 @@ SEPARATOR_BYTES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 # Texts are worked on in pieces of about this many bytes; a longer text is a
 # piece of its own. Temporary arrays take some 50 times as much.
 PIECE_BYTES = 2_000_000
+# The same for steps that share a task's memory with much else.
+SMALL_PIECE_BYTES = 500_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 

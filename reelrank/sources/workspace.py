@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 
 from pyspark.sql import SparkSession
 
 from reelrank.sources.snapshots import new_version
 
+# What has just ended is still referred to for a moment, by Python and by Spark's own listeners.
+RELEASE_SECONDS = 0.5
+
 
 def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -47,6 +51,9 @@ def clean_up(spark: SparkSession) -> None:
 
     Spark deletes them when the driver's garbage collector finds that nothing
     refers to them any more, which by default happens every half an hour or so.
+    What refers to finished work goes in steps, so one collection finds nothing to delete.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        time.sleep(RELEASE_SECONDS)
+        spark.sparkContext._jvm.System.gc()

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from reelrank.llm import vector_join
+from reelrank.llm import shingle_join, vector_join
 from reelrank.llm.components import connected_components
 from reelrank.llm.shingle_join import drop_near_duplicates, near_duplicates
 from reelrank.llm.vector_join import near_vectors
@@ -105,3 +105,9 @@ def test_vectors_with_null_and_repeated_keys(spark):
         (3, 1, 3, True), (3, 0, 3, True), (7, 0, 7, True), (None, 0, None, True),
     ]
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
+def test_near_copies_meet_the_one_that_changed_least(spark):
+    listed = [(gram, key, 100, own) for gram in range(40) for key, own in ((1, 9), (2, 4), (3, 0), (4, 12))]
+    hubs = shingle_join._hubs(spark.createDataFrame(listed, "ngram long, set_key long, n int, own int")).collect()
+    assert {(r.ngram, r.hub) for r in hubs} == {(gram, 3) for gram in range(40)}

@@ -1,4 +1,5 @@
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from reelrank import schemas
 from reelrank.plans import inputs, jobs
 from reelrank.plans import storage as plans
-from reelrank.sources.workspace import fresh_folder
+from reelrank.sources.workspace import clean_up, fresh_folder
 from reelrank.sources.snapshots import TableStore
 from reelrank.sources.tables import SchemaMismatch, conform
 
@@ -238,3 +239,19 @@ def test_clustered_write_splits_a_hot_key(spark):
     files = stored.groupBy("file").agg(F.min("mid").alias("lo"), F.max("mid").alias("hi")).orderBy("lo", "hi").collect()
     assert all(a.hi <= b.lo for a, b in zip(files, files[1:]))
     assert stored.drop("file").exceptAll(rows).isEmpty() and stored.count() == rows.count()
+
+
+def test_shuffle_files_go_once_nothing_needs_them(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    clean_up(spark)
+    time.sleep(1)
+    before = disk.getAllFiles().size()
+    rows = spark.range(10_000).repartition(7).checkpoint()
+    assert disk.getAllFiles().size() > before
+    clean_up(spark)
+    for _ in range(50):
+        if disk.getAllFiles().size() <= before:
+            break
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
+    assert rows.count() == 10_000
