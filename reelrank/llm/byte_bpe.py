@@ -11,6 +11,7 @@ import base64
 import os
 import re
 import struct
+from collections.abc import Iterator
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -19,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.text_arrays import Texts
+
 # How texts are split before encoding, as the rank files require.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same split for texts without characters from U+0250 on, spelled out for Python's faster matcher.
@@ -31,9 +34,9 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 # First of the 256 letters that stand for bytes: no space, control or combining mark among them.
 LETTERS = 0x4E00
 # A task forgets the ids of the pre-tokens it has seen when they are more than this.
-CACHED = 300_000
-# Rows handed on at a time.
-ROWS = 256
+CACHED = 120_000
+# Bytes of text encoded together; split into pre-tokens they take some 30 times as much.
+SLICE_BYTES = 200_000
 
 
 def load_ranks(spark, path: str | None = None) -> dict[bytes, int]:
@@ -130,6 +133,12 @@ class ByteBpe:
         return self.bytes[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(ends[-1])].tobytes()
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of (key, text) with about ``SLICE_BYTES`` of text at a time; a longer text comes alone."""
+    for first, texts in Texts.of(batch.column(1)).pieces(SLICE_BYTES):
+        yield batch.slice(first, len(texts))
+
+
 def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids, decoded) of every row: token ids as little-endian unsigned 32-bit integers, and the bytes they decode to.
 
@@ -141,8 +150,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", t
     def run(batches):
         coder = ByteBpe(shared.value)
         for batch in batches:
-            for a in range(0, len(batch), ROWS):
-                part = batch.slice(a, ROWS)
+            for part in slices(batch):
                 ids = coder.encode([t or "" for t in part.column(1).to_pylist()])
                 back = [coder.decode(np.frombuffer(i, np.uint32)) for i in ids]
                 yield pa.RecordBatch.from_arrays(

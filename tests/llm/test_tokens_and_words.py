@@ -6,11 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from reelrank.llm import sequence_packing, spelling_variants, token_alignment
+from reelrank.llm import byte_bpe, sequence_packing, spelling_variants, token_alignment
 from reelrank.llm.vocabularies import BYTE_LEVEL, PIECES, ByteLevel, segments
 
 TEXTS = [
@@ -161,3 +162,11 @@ def test_spelling_variants(spark, monkeypatch):
             while root in form:
                 root = form[root]
             assert (r.n, r.n_near, r.form, r.form_n, r.root) == (known[w], len(beside[w]), form.get(w), known.get(form.get(w)), root)
+
+
+def test_long_texts_are_encoded_a_few_at_a_time():
+    texts = ["a word " * 10_000, None, "short", "ü" * 150_000, *["some more words " * 4_000] * 20]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = list(byte_bpe.slices(batch))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert max(sum(len((t or "").encode()) for t in p.to_pydict()["text"]) for p in parts if len(p) > 1) <= byte_bpe.SLICE_BYTES
